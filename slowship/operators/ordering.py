@@ -2,28 +2,24 @@
 
 A gap-free position over a whole table is the one place where a naive plan
 (``row_number()`` over an unpartitioned window) funnels every row through a
-single task.  ``ordered_index`` instead cuts the table into buckets that are
-monotone in the sort order -- (hour of the time, first characters of the
-key) -- numbers rows inside each bucket with a window partitioned by bucket,
-and adds the number of rows in all earlier buckets.  Those offsets come from
-two small prefix sums: one over hours (one row per hour in the data) and one
-over key prefixes within an hour (partitioned by hour).  The result does not
-depend on file order or partitioning.
+single task.  ``ordered_index`` instead range-partitions the rows on the full
+sort key (Spark samples the key, so a hot time value is split further by the
+tie-break columns), sorts within each partition and numbers rows there.  The
+numbered rows are checkpointed to the shared checkpoint folder, which pins the
+partition layout, and each partition's offset is the row count of all earlier
+partitions -- a table with one row per partition, broadcast back.  The result
+does not depend on file order or partitioning, and survives lost executors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slowship.functions.scalar import format_id
-
-_EPOCH = _dt.datetime(1970, 1, 1)
-# Bucket for a null time: after every real hour.
-_NULL_TIME_BUCKET = 2 ** 62
+from slowship.session import checkpoint_root
 
 
 def _sort_keys(time_col: str, key_col: str, tie_cols: Sequence[str]) -> list[Column]:
@@ -33,38 +29,30 @@ def _sort_keys(time_col: str, key_col: str, tie_cols: Sequence[str]) -> list[Col
 
 def ordered_index(df: DataFrame, time_col: str, key_col: str,
                   tie_cols: Sequence[str] = (), name: str = "position",
-                  time_unit: str = "HOUR", prefix_len: int = 4) -> DataFrame:
+                  num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 0-based place of each row in the total order
     (time ascending, nulls last; key ascending, nulls first; then
     ``tie_cols`` ascending, nulls first).
 
     Rows equal in every sort column are interchangeable, so any numbering of
-    them gives the same table.  ``time_col`` must be a timestamp column.
+    them gives the same table.  Runs one job (the checkpoint) when called.
     """
-    hour = F.coalesce(
-        F.timestamp_diff(time_unit, F.lit(_EPOCH).cast("timestamp_ntz"),
-                         F.col(time_col).cast("timestamp_ntz")),
-        F.lit(_NULL_TIME_BUCKET).cast("long"))
-    prefix = F.coalesce(F.substring(F.col(key_col).cast("string"), 1, prefix_len), F.lit(""))
-    tagged = df.withColumn("_tb", hour).withColumn("_kb", prefix)
-
-    counts = tagged.groupBy("_tb", "_kb").agg(F.count("*").alias("_cnt"))
-    per_hour = counts.groupBy("_tb").agg(F.sum("_cnt").alias("_hcnt"))
-    # One row per hour present: a small table, so a global running sum is cheap.
-    hour_off = per_hour.withColumn(
-        "_hoff", F.coalesce(F.sum("_hcnt").over(
-            Window.orderBy("_tb").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    bucket_off = (counts.join(hour_off.select("_tb", "_hoff"), "_tb")
-                  .withColumn("_off", F.col("_hoff") + F.coalesce(F.sum("_cnt").over(
-                      Window.partitionBy("_tb").orderBy("_kb")
-                      .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-                  .select("_tb", "_kb", "_off"))
-
-    within = Window.partitionBy("_tb", "_kb").orderBy(*_sort_keys(time_col, key_col, tie_cols))
-    numbered = tagged.withColumn("_rn", F.row_number().over(within))
-    return (numbered.join(bucket_off, ["_tb", "_kb"])
-            .withColumn(name, (F.col("_off") + F.col("_rn") - 1).cast("long"))
-            .drop("_tb", "_kb", "_rn", "_off"))
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = _sort_keys(time_col, key_col, tie_cols)
+    numbered = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+                .withColumn("_pid", F.spark_partition_id())
+                .withColumn("_mid", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
+    # One row per partition: a proven size, so it is broadcast.
+    counts = numbered.groupBy("_pid").agg(F.count("*").alias("_cnt"))
+    offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return (numbered.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, (F.col("_off") + local).cast("long"))
+            .drop("_pid", "_mid", "_off"))
 
 
 def assign_batches(df: DataFrame, time_col: str, key_col: str, size: int,
