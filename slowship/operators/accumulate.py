@@ -81,8 +81,9 @@ def arrival_deltas(rows: DataFrame, key: str, value_cols: Sequence[str],
     order = F.struct(F.col(position).alias("p"))
     # Values are shifted by the column minimum (one scalar each) so sums of
     # squares do not cancel catastrophically; a constant column gives 0.
-    shifts = {c: F.coalesce(rows.select(F.min(F.col(c).cast("double"))).scalar(), F.lit(0.0))
-              for c in value_cols}
+    mins = rows.select(F.struct(*[F.min(F.col(c).cast("double")).alias(c)
+                                  for c in value_cols])).scalar()
+    shifts = {c: F.coalesce(mins[c], F.lit(0.0)) for c in value_cols}
     payload = F.struct(*[(F.col(c).cast("double") - shifts[c]).alias(c) for c in value_cols])
     # Latest row of each key within each batch.
     per_batch = (rows.withColumn("batch_no", batch_number(batch_col))

@@ -80,6 +80,27 @@ def _batched(spark: SparkSession, root: str) -> DataFrame:
     return parsed_view(feed_batches(read_feed(spark, root)))
 
 
+def stage_feed(spark: SparkSession, root: str) -> CleanedFeed:
+    """Store the raw and cleaned copy of every batch, then read them back.
+
+    The copies are partitioned by ``batch_id`` under the job's state folder
+    and replace only their own batches, so writing again is idempotent.
+    Jobs that look at cleaned rows more than once compute from these copies
+    instead of re-running ordering and cleaning for every branch of the plan.
+    """
+    base = state_dir(spark, "archive", root)
+    write_batches(feed_batches(read_feed(spark, root)), os.path.join(base, "raw"))
+    raw = spark.read.parquet(os.path.join(base, "raw")).select(*COLS, "position", "batch_id")
+    cleaned = clean_feed(raw)
+    write_batches(cleaned.rows, os.path.join(base, "cleaned"))
+    stats_path = os.path.join(run_dir(spark, "batch_stats"), "stats")
+    cleaned.stats.write.parquet(stats_path)
+    return CleanedFeed(
+        rows=spark.read.parquet(os.path.join(base, "cleaned")).select(*COLS, "batch_id", "position"),
+        stats=spark.read.parquet(stats_path),
+        raw=parsed_view(raw))
+
+
 # ------------------------------------------------------------ profiles
 
 def assign_batches_job(spark: SparkSession, root: str) -> DataFrame:
@@ -235,7 +256,7 @@ def quality_reports(cleaned: CleanedFeed, required=settings.REQUIRED_COLUMNS,
 
 def batch_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Quality reports of every batch, appended to the quality history."""
-    rep = quality_reports(clean_feed(feed_batches(read_feed(spark, root))))
+    rep = quality_reports(stage_feed(spark, root))
     path = os.path.join(state_dir(spark, "history", root), "quality")
     history_append(rep, path)
     return spark.read.parquet(path).select(*rep.columns)
@@ -252,7 +273,7 @@ def schema_checks(cleaned: CleanedFeed, required=settings.REQUIRED_COLUMNS) -> D
 
 
 def schema_check_job(spark: SparkSession, root: str) -> DataFrame:
-    return schema_checks(clean_feed(feed_batches(read_feed(spark, root))))
+    return schema_checks(stage_feed(spark, root))
 
 
 # ------------------------------------------------------------ cleaning
@@ -263,20 +284,17 @@ def drop_duplicate_rows_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_sparse_columns_job(spark: SparkSession, root: str) -> DataFrame:
-    return sparse_column_decisions(clean_feed(feed_batches(read_feed(spark, root))).stats, COLS)
+    return sparse_column_decisions(stage_feed(spark, root).stats, COLS)
 
 
 def fill_missing_values_job(spark: SparkSession, root: str) -> DataFrame:
-    cleaned = clean_feed(feed_batches(read_feed(spark, root)))
+    cleaned = stage_feed(spark, root)
     return fill_values(cleaned.stats, cleaned.raw, COLS)
 
 
 def clean_batches_job(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned rows of every batch, also written as the cleaned copy per batch."""
-    cleaned = clean_feed(feed_batches(read_feed(spark, root)))
-    path = os.path.join(state_dir(spark, "archive", root), "cleaned")
-    write_batches(cleaned.rows.drop("position"), path)
-    return spark.read.parquet(path).select(*COLS, "batch_id")
+    """Cleaned rows of every batch, as written to the cleaned copy per batch."""
+    return stage_feed(spark, root).rows.select(*COLS, "batch_id")
 
 
 def cleaning_reports(cleaned: CleanedFeed) -> DataFrame:
@@ -299,7 +317,7 @@ def cleaning_reports(cleaned: CleanedFeed) -> DataFrame:
 
 def cleaning_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Cleaning reports of every batch, appended to the cleaning history."""
-    rep = cleaning_reports(clean_feed(feed_batches(read_feed(spark, root))))
+    rep = cleaning_reports(stage_feed(spark, root))
     path = os.path.join(state_dir(spark, "history", root), "cleaning")
     history_append(rep, path)
     return spark.read.parquet(path).select(*rep.columns)
@@ -319,15 +337,9 @@ def write_batches(df: DataFrame, path: str) -> None:
 
 def archive_batches_job(spark: SparkSession, root: str) -> DataFrame:
     """Store a raw and a cleaned copy of every batch; report rows stored."""
-    base = state_dir(spark, "archive", root)
-    batches = feed_batches(read_feed(spark, root))
-    write_batches(batches, os.path.join(base, "raw"))
-    raw = spark.read.parquet(os.path.join(base, "raw"))
-    cleaned = clean_feed(raw.select(*COLS, "position", "batch_id"))
-    write_batches(cleaned.rows, os.path.join(base, "cleaned"))
-    stored = spark.read.parquet(os.path.join(base, "cleaned"))
-    raw_n = raw.groupBy("batch_id").agg(F.count("*").alias("raw_rows"))
-    clean_n = stored.groupBy("batch_id").agg(F.count("*").alias("cleaned_rows"))
+    staged = stage_feed(spark, root)
+    raw_n = staged.raw.groupBy("batch_id").agg(F.count("*").alias("raw_rows"))
+    clean_n = staged.rows.groupBy("batch_id").agg(F.count("*").alias("cleaned_rows"))
     return raw_n.join(clean_n, "batch_id", "left").select(
         "batch_id", F.col("raw_rows").cast("long"),
         F.coalesce(F.col("cleaned_rows"), F.lit(0)).cast("long").alias("cleaned_rows"))
@@ -341,11 +353,11 @@ def accumulated_table(cleaned_rows: DataFrame) -> DataFrame:
 
 
 def accumulate_latest_orders_job(spark: SparkSession, root: str) -> DataFrame:
-    """Append cleaned batches by batch id and return the latest row per order."""
-    cleaned = clean_feed(feed_batches(read_feed(spark, root)))
-    path = os.path.join(state_dir(spark, "accumulated", root), "batches")
-    write_batches(cleaned.rows, path)
-    return accumulated_table(spark.read.parquet(path))
+    """Append cleaned batches by batch id and return the latest row per order.
+
+    The accumulated table is a view over the appended batch partitions, so a
+    replayed batch (which replaces its own partition) changes nothing."""
+    return accumulated_table(stage_feed(spark, root).rows)
 
 
 def target_drift(cleaned: CleanedFeed) -> DataFrame:
@@ -380,14 +392,14 @@ def feature_drift(cleaned: CleanedFeed, cols=settings.DRIFT_COLUMNS) -> DataFram
 
 def target_drift_by_batch_job(spark: SparkSession, root: str) -> DataFrame:
     """Target drift of every batch, appended to the drift history."""
-    rep = target_drift(clean_feed(feed_batches(read_feed(spark, root))))
+    rep = target_drift(stage_feed(spark, root))
     path = os.path.join(state_dir(spark, "history", root), "target_drift")
     history_append(rep, path)
     return spark.read.parquet(path).select(*rep.columns)
 
 
 def feature_drift_by_batch_job(spark: SparkSession, root: str) -> DataFrame:
-    return feature_drift(clean_feed(feed_batches(read_feed(spark, root))))
+    return feature_drift(stage_feed(spark, root))
 
 
 # ------------------------------------------------------------ masking
