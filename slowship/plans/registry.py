@@ -35,6 +35,56 @@ def latest_registry_records_job(spark: SparkSession, root: str) -> DataFrame:
     return reg.latest_records(read_registry(spark, root))
 
 
+def _metric_rows(df: DataFrame, section: str, metrics: list[str]) -> DataFrame:
+    return df.select("registry", F.lit(section).alias("section"), F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).cast("string").alias("value")) for m in metrics])))
+
+
+def monitoring_summary(registry: DataFrame) -> DataFrame:
+    """Per registry, in long form (registry, section, metric, value): entry
+    and version counts, the latest entry, the champion, validation and
+    training figures of the latest version, and model-drift counts.  A
+    registry with no entries contributes nothing."""
+    latest = reg.latest_records(registry)
+    champ = reg.champions(registry, F1)
+    drift = reg.model_drift(registry, F1)
+    dv = reg.distinct_versions(registry).withColumn("_vno", reg.version_number())
+    last = F.max_by(F.struct(F.col("validation_metrics.f1").alias("vf1"),
+                             F.col("training_metrics.f1").alias("tf1"),
+                             F.col("rows").alias("rows"), F.col("feature_count").alias("fc")), "_vno")
+    val = dv.groupBy("registry").agg(
+        F.avg(F1).alias("mean_validation_f1"), F.max(F1).alias("best_validation_f1"),
+        last.alias("_l"))
+    val = val.select("registry", "mean_validation_f1", "best_validation_f1",
+                     F.col("_l.vf1").alias("latest_validation_f1"),
+                     F.col("_l.tf1").alias("latest_training_f1"),
+                     F.col("_l.rows").alias("latest_training_rows"),
+                     F.col("_l.fc").alias("latest_feature_count"))
+    md = drift.withColumn("_vno", reg.version_number()).groupBy("registry").agg(
+        F.count_if("is_model_drift").alias("versions_with_drift"),
+        F.max_by("metric_drop", "_vno").alias("latest_metric_drop"))
+    parts = [
+        _metric_rows(latest, "registry", ["records"]),
+        _metric_rows(champ, "registry", ["versions", "promotions"]),
+        _metric_rows(latest, "latest", ["latest_version", "latest_created_at", "latest_model_type",
+                                        "latest_f1"]),
+        _metric_rows(champ, "champion", ["champion_version", "champion_f1"]),
+        _metric_rows(val, "validation", ["mean_validation_f1", "best_validation_f1",
+                                         "latest_validation_f1"]),
+        _metric_rows(val, "training", ["latest_training_f1", "latest_training_rows",
+                                       "latest_feature_count"]),
+        _metric_rows(md, "model_drift", ["versions_with_drift", "latest_metric_drop"]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def monitoring_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring_summary(read_registry(spark, root))
+
+
 # ------------------------------------------------------------ reference SQL
 
 _DISTINCT = """(SELECT DISTINCT ON (registry, version) *,
