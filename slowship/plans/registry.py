@@ -12,7 +12,11 @@ from slowship.session import state_dir
 from slowship.sources.history import history_append
 from slowship.sources.tables import read_table
 
-F1 = F.col("validation_metrics.f1")
+
+
+def validation_f1():
+    """The validation F1 of a registry entry."""
+    return F.col("validation_metrics.f1")
 
 
 def read_registry(spark: SparkSession, root: str) -> DataFrame:
@@ -20,12 +24,12 @@ def read_registry(spark: SparkSession, root: str) -> DataFrame:
 
 
 def champion_by_registry_job(spark: SparkSession, root: str) -> DataFrame:
-    return reg.champions(read_registry(spark, root), F1)
+    return reg.champions(read_registry(spark, root), validation_f1())
 
 
 def model_drift_job(spark: SparkSession, root: str) -> DataFrame:
     """Model drift of every version, appended to the model-drift history."""
-    out = reg.model_drift(read_registry(spark, root), F1)
+    out = reg.model_drift(read_registry(spark, root), validation_f1())
     path = os.path.join(state_dir(spark, "history", root), "model_drift")
     history_append(out, path, key="registry")
     return spark.read.parquet(path).select(*out.columns)
@@ -46,14 +50,15 @@ def monitoring_summary(registry: DataFrame) -> DataFrame:
     training figures of the latest version, and model-drift counts.  A
     registry with no entries contributes nothing."""
     latest = reg.latest_records(registry)
-    champ = reg.champions(registry, F1)
-    drift = reg.model_drift(registry, F1)
+    f1 = validation_f1()
+    champ = reg.champions(registry, f1)
+    drift = reg.model_drift(registry, f1)
     dv = reg.distinct_versions(registry).withColumn("_vno", reg.version_number())
     last = F.max_by(F.struct(F.col("validation_metrics.f1").alias("vf1"),
                              F.col("training_metrics.f1").alias("tf1"),
                              F.col("rows").alias("rows"), F.col("feature_count").alias("fc")), "_vno")
     val = dv.groupBy("registry").agg(
-        F.avg(F1).alias("mean_validation_f1"), F.max(F1).alias("best_validation_f1"),
+        F.avg(f1).alias("mean_validation_f1"), F.max(f1).alias("best_validation_f1"),
         last.alias("_l"))
     val = val.select("registry", "mean_validation_f1", "best_validation_f1",
                      F.col("_l.vf1").alias("latest_validation_f1"),
