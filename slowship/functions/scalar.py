@@ -30,6 +30,12 @@ def parse_feed_time(text: str | Column) -> Column:
     return F.when(t.rlike(FEED_TIME_PATTERN), t.try_cast("timestamp_ntz"))
 
 
+def nan_as_null(c: str | Column) -> Column:
+    """A floating value with NaN replaced by null (missing is missing)."""
+    x = _col(c)
+    return F.when(~F.isnan(x), x)
+
+
 def duration_days(start: str | Column, end: str | Column) -> Column:
     """Fractional days from ``start`` to ``end``; null when either is null."""
     micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))

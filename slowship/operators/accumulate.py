@@ -72,7 +72,8 @@ def exclusive_running_sums(df: DataFrame, order_col: str, cols: Sequence[str],
 
 
 def arrival_deltas(rows: DataFrame, key: str, value_cols: Sequence[str],
-                   batch_col: str = "batch_id", position: str = "position") -> DataFrame:
+                   batch_col: str = "batch_id", position: str = "position",
+                   shifts: dict | None = None) -> DataFrame:
     """Per batch: change in (non-null count, sum, sum of squares) of each
     value column of the accumulated table caused by that batch's arrivals,
     plus the change in row count.  Columns: ``batch_no`` and
@@ -81,9 +82,13 @@ def arrival_deltas(rows: DataFrame, key: str, value_cols: Sequence[str],
     order = F.struct(F.col(position).alias("p"))
     # Values are shifted by the column minimum (one scalar each) so sums of
     # squares do not cancel catastrophically; a constant column gives 0.
-    mins = rows.select(F.struct(*[F.min(F.col(c).cast("double")).alias(c)
-                                  for c in value_cols])).scalar()
-    shifts = {c: F.coalesce(mins[c], F.lit(0.0)) for c in value_cols}
+    # Deltas meant to be summed with deltas of other runs need fixed shifts.
+    if shifts is None:
+        mins = rows.select(F.struct(*[F.min(F.col(c).cast("double")).alias(c)
+                                      for c in value_cols])).scalar()
+        shifts = {c: F.coalesce(mins[c], F.lit(0.0)) for c in value_cols}
+    else:
+        shifts = {c: F.lit(float(shifts.get(c, 0.0))) for c in value_cols}
     payload = F.struct(*[(F.col(c).cast("double") - shifts[c]).alias(c) for c in value_cols])
     # Latest row of each key within each batch.
     per_batch = (rows.withColumn("batch_no", batch_number(batch_col))

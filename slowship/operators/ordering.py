@@ -55,6 +55,13 @@ def ordered_index(df: DataFrame, time_col: str, key_col: str,
             .drop("_pid", "_mid", "_off"))
 
 
+def time_sort(df: DataFrame, time_col: str, key_col: str) -> DataFrame:
+    """Rows in time order (nulls last), ties by key: for writing a sorted
+    copy at a sink.  Plans as a range-partitioned sort; nothing upstream
+    needs the order, so it belongs only right before a write."""
+    return df.orderBy(F.col(time_col).asc_nulls_last(), F.col(key_col).asc_nulls_first())
+
+
 def assign_batches(df: DataFrame, time_col: str, key_col: str, size: int,
                    tie_cols: Sequence[str] = (), position: str = "position",
                    batch_col: str = "batch_id", prefix: str = "batch_",

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slowship import settings
-from slowship.functions.scalar import parse_feed_time
+from slowship.functions.scalar import nan_as_null, parse_feed_time
 from slowship.operators.accumulate import batch_number, reference_stats, upsert_latest
 from slowship.operators.cleaning import (
     clean_batches, column_kinds, dedup_batches, dropped_list, fill_values,
@@ -57,8 +57,14 @@ def feed_batches(feed: DataFrame, size: int = settings.BATCH_SIZE) -> DataFrame:
 
 
 def parsed_view(batches: DataFrame) -> DataFrame:
-    """Batches as the checks see them: the purchase time parsed (junk is null)."""
-    return batches.withColumn(TIME, parse_feed_time(TIME))
+    """Batches as the checks see them: the purchase time parsed (junk is
+    null) and floating NaN counted as missing."""
+    doubles = [f.name for f in batches.schema.fields
+               if f.name in COLS and f.dataType.typeName() in ("double", "float")]
+    out = batches.withColumn(TIME, parse_feed_time(TIME))
+    for c in doubles:
+        out = out.withColumn(c, nan_as_null(c))
+    return out
 
 
 @dataclass

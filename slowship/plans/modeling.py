@@ -283,6 +283,14 @@ def score_orders(spark: SparkSession, scoring: DataFrame, model_path: str, out_d
     return out
 
 
+def score_orders_csv(spark: SparkSession, csv_path: str, model_path: str, out_dir: str) -> DataFrame:
+    """Score a headered CSV file of orders (the feature columns of the feed,
+    label optional) with a saved pipeline; the purchase time stays text."""
+    from slowship.sources.csv_io import csv_scan
+    from slowship.sources.tables import SCHEMAS
+    return score_orders(spark, csv_scan(spark, csv_path, SCHEMAS["scoring_requests"]), model_path, out_dir)
+
+
 def score_orders_job(spark: SparkSession, root: str) -> DataFrame:
     """Score the scoring requests with the registry's champion.  When the
     registry holds no model yet, the grid winner on the whole feed is

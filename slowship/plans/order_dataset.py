@@ -161,10 +161,11 @@ def unlabelled_order_rows(tables: dict[str, DataFrame]) -> DataFrame:
             .withColumn("is_weekend", cal["is_weekend"]))
 
 
-def label_order_rows(rows: DataFrame, q: float = settings.LONG_DELIVERY_QUANTILE
-                     ) -> tuple[DataFrame, DataFrame]:
-    """Label unlabelled rows; returns (dataset in the 21-column layout, threshold row)."""
-    thr = quantile_threshold(rows, "delivery_time_days", q)
+def label_order_rows(rows: DataFrame, q: float = settings.LONG_DELIVERY_QUANTILE,
+                     threshold: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Label unlabelled rows; returns (dataset in the 21-column layout, threshold row).
+    ``threshold`` (one row) is computed from ``rows`` when not given."""
+    thr = threshold if threshold is not None else quantile_threshold(rows, "delivery_time_days", q)
     labelled = label_above(rows, "delivery_time_days", thr, "is_long_delivery")
     return labelled.select(*ORDER_DATASET_COLUMNS), thr
 
@@ -213,7 +214,10 @@ def write_order_dataset(spark: SparkSession, tables: dict[str, DataFrame], out_d
     staged = os.path.join(out_dir, "unlabelled")
     unlabelled_order_rows(tables).write.mode("overwrite").parquet(staged)
     rows = spark.read.parquet(staged)
-    dataset, thr = label_order_rows(rows, q)
+    # The threshold is one number: evaluate it once for the labels and the record.
+    value = quantile_threshold(rows, "delivery_time_days", q).first()
+    thr = spark.createDataFrame([(value["threshold"] if value else None,)], "threshold double")
+    dataset, _ = label_order_rows(rows, q, thr)
     data_path = os.path.join(out_dir, "order_dataset")
     dataset.write.mode("overwrite").parquet(data_path)
     written = spark.read.parquet(data_path)
