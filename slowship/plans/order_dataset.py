@@ -286,6 +286,33 @@ def purchase_calendar_features_job(spark: SparkSession, root: str) -> DataFrame:
     return purchase_calendar_features(load_sources(spark, root))
 
 
+def seller_delivery_performance(tables: dict[str, DataFrame],
+                                q: float = settings.LONG_DELIVERY_QUANTILE) -> DataFrame:
+    """Per seller: delivered orders it shipped lines for, its lines in them,
+    the share of those orders that were slow and their mean delivery days.
+
+    An order counts once per seller however many lines it holds.  Lines are
+    reduced to distinct (seller, order) pairs by a partial aggregate before
+    the join, so the marketplace's own store, which ships a large share of
+    all lines, is combined in every task rather than in one.
+    """
+    orders = build_order_dataset(tables, q).select("order_id", "is_long_delivery", "delivery_time_days")
+    pairs = (tables["order_lines"].groupBy("seller_id", "order_id")
+             .agg(F.count("*").alias("lines")))
+    joined = pairs.join(orders, "order_id", "inner")
+    per_seller = joined.groupBy("seller_id").agg(
+        F.count("*").alias("orders"), F.sum("lines").alias("lines"),
+        F.avg("is_long_delivery").alias("slow_rate"),
+        F.avg("delivery_time_days").alias("mean_delivery_days"))
+    return (lookup_join(per_seller, tables["sellers"], "seller_id", ["seller_state"])
+            .select("seller_id", "seller_state", F.col("orders").cast("long"),
+                    F.col("lines").cast("long"), "slow_rate", "mean_delivery_days"))
+
+
+def seller_delivery_performance_job(spark: SparkSession, root: str) -> DataFrame:
+    return seller_delivery_performance(load_sources(spark, root))
+
+
 def approx_delivery_threshold(durations: DataFrame, q: float = settings.LONG_DELIVERY_QUANTILE,
                               accuracy: int = 10_000) -> DataFrame:
     """One-pass approximate label threshold for very large data.
@@ -442,3 +469,12 @@ SELECT customer_state, slow_rate, orders,
  ORDER BY rank
  LIMIT 15
 """
+
+SELLER_DELIVERY_PERFORMANCE_SQL = f"""
+WITH b AS ({BUILD_ORDER_DATASET_SQL}),
+     p AS (SELECT seller_id, order_id, count(*) AS lines FROM order_lines GROUP BY seller_id, order_id)
+SELECT p.seller_id, s.seller_state, count(*) AS orders, sum(p.lines) AS lines,
+       avg(b.is_long_delivery) AS slow_rate, avg(b.delivery_time_days) AS mean_delivery_days
+  FROM p JOIN b USING (order_id) LEFT JOIN sellers s ON p.seller_id = s.seller_id
+ GROUP BY p.seller_id, s.seller_state
+"""

@@ -19,7 +19,8 @@ FEED_JOBS = ["assign_batches", "time_order_index", "numeric_profile", "categoric
 DATASET_JOBS = ["translate_categories", "enrich_order_lines", "orders_with_customer_state",
                 "order_line_rollup", "order_payment_rollup", "orders_with_rollups",
                 "delivery_durations", "label_slow_deliveries", "purchase_calendar_features",
-                "build_order_dataset", "order_dataset_metadata", "slow_delivery_regions"]
+                "build_order_dataset", "order_dataset_metadata", "slow_delivery_regions",
+                "seller_delivery_performance"]
 EXPLORE_JOBS = ["monthly_order_counts", "slow_rate_by_calendar", "top_slow_segments",
                 "numeric_histograms", "numeric_densities", "box_stats_by_label",
                 "numeric_correlations", "top_missing_columns", "dataset_overview", "label_counts"]
