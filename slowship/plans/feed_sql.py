@@ -162,7 +162,7 @@ SELECT st.batch_id, b.rows_before, st.rows_after, b.rows_before - st.rows_after
        n.remaining AS remaining_missing_total
   FROM st
   JOIN (SELECT batch_id, count(*) AS rows_before FROM p GROUP BY batch_id) b USING (batch_id)
-  JOIN (SELECT cl.batch_id, sum({" + ".join(f"CASE WHEN cl.{c} IS NULL AND NOT {_dropped(c)} THEN 1 ELSE 0 END" for c in COLS)}) AS remaining
+  JOIN (SELECT cl.batch_id, CAST(sum({" + ".join(f"CASE WHEN cl.{c} IS NULL AND NOT {_dropped(c)} THEN 1 ELSE 0 END" for c in COLS)}) AS BIGINT) AS remaining
           FROM cl JOIN st USING (batch_id) GROUP BY cl.batch_id) n USING (batch_id)
 """
 

@@ -473,7 +473,7 @@ SELECT customer_state, slow_rate, orders,
 SELLER_DELIVERY_PERFORMANCE_SQL = f"""
 WITH b AS ({BUILD_ORDER_DATASET_SQL}),
      p AS (SELECT seller_id, order_id, count(*) AS lines FROM order_lines GROUP BY seller_id, order_id)
-SELECT p.seller_id, s.seller_state, count(*) AS orders, sum(p.lines) AS lines,
+SELECT p.seller_id, s.seller_state, count(*) AS orders, CAST(sum(p.lines) AS BIGINT) AS lines,
        avg(b.is_long_delivery) AS slow_rate, avg(b.delivery_time_days) AS mean_delivery_days
   FROM p JOIN b USING (order_id) LEFT JOIN sellers s ON p.seller_id = s.seller_id
  GROUP BY p.seller_id, s.seller_state
