@@ -88,6 +88,7 @@ def test_equality_and_calendar(spark):
 
 
 def test_strict_time_parsing(spark):
+    # Made-up purchase times for the test; all but the first and last are deliberately malformed.
     texts = ["2022-01-05 10:00:00", "2022-13-45 10:00:00", "2022-02-30 10:00:00", "2022-1-5 10:00:00",
              " 2022-01-05 10:00:00", "", "not available", "31/12/2022 09:15", None, "2024-02-29 23:59:59"]
     df = spark.createDataFrame([(t,) for t in texts], "s string")
@@ -200,6 +201,7 @@ def test_quality_verdict_limits_are_inclusive(spark):
 
 def test_invalid_target_and_time_counts(spark):
     from slowship.plans.feed import invalid_target_counts, invalid_time_counts
+    # Made-up rows for the test: an invalid label and a deliberately unreadable time.
     df = spark.createDataFrame([("batch_0001", 0, "2022-01-01 00:00:00"), ("batch_0001", 1, "junk"),
                                 ("batch_0001", 2, None), ("batch_0001", None, "2022-01-02 00:00:00")],
                                "batch_id string, is_long_delivery int, order_purchase_timestamp string")

@@ -17,6 +17,7 @@ SCHEMA = T.StructType([T.StructField("order_id", T.StringType()), T.StructField(
 
 def test_csv_round_trip_and_time_parsing(spark):
     folder = tempfile.mkdtemp(prefix="slowship-csv-")
+    # Made-up rows for the test, one with a deliberately unreadable time.
     rows = [("o1", "2022-01-05 10:00:00", 1.5), ("o2", "junk", None), ("o,3", None, 2.0)]
     csv_sink(spark.createDataFrame(rows, SCHEMA), os.path.join(folder, "out"))
     back = csv_scan(spark, os.path.join(folder, "out"), SCHEMA, time_cols=["t"])
@@ -46,6 +47,7 @@ def test_missing_history_is_empty(spark):
 
 def test_json_history_skips_blank_lines(spark):
     folder = tempfile.mkdtemp(prefix="slowship-json-")
+    # A made-up history log for the test, with a blank line and a record lacking a field.
     with open(os.path.join(folder, "log.jsonl"), "w") as fh:
         fh.write('{"batch_id": "batch_0001", "f1": 0.5}\n\n{"batch_id": "batch_0002"}\n')
     schema = T.StructType([T.StructField("batch_id", T.StringType()), T.StructField("f1", T.DoubleType())])
