@@ -23,7 +23,7 @@ from slowship import settings
 from slowship.functions.scalar import nan_as_null, parse_feed_time
 from slowship.operators.accumulate import batch_number, reference_stats, upsert_latest
 from slowship.operators.cleaning import (
-    clean_batches, column_kinds, dedup_batches, dropped_list, fill_values,
+    clean_batches, column_kinds, dropped_list, fill_values,
     sparse_column_decisions,
 )
 from slowship.operators.masking import mask_values
