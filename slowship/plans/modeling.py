@@ -303,3 +303,65 @@ def score_orders_job(spark: SparkSession, root: str) -> DataFrame:
     if champ is None:
         raise RuntimeError("no champion model in the registry")
     return score_orders(spark, scoring, champ["model_path"], run_dir(spark, "scoring"))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB SQL over delivery_records for the jobs whose output is exact.
+
+def _training_rows_sql() -> str:
+    from slowship.plans.feed_sql import ACCUMULATE_LATEST_ORDERS_SQL
+    return f"(SELECT * FROM ({ACCUMULATE_LATEST_ORDERS_SQL}) WHERE {TARGET} IN (0, 1))"
+
+
+CLASS_WEIGHTS_SQL = f"""
+WITH tr AS {_training_rows_sql()}
+SELECT CAST({TARGET} AS INTEGER) AS {TARGET}, count(*) AS rows,
+       sum(count(*)) OVER () / (2 * count(*)) AS weight
+  FROM tr GROUP BY 1
+"""
+
+TIME_SERIES_FOLDS_SQL = f"""
+WITH tr AS {_training_rows_sql()},
+     p AS (SELECT order_id, row_number() OVER (ORDER BY order_purchase_timestamp ASC NULLS LAST, order_id) - 1
+                  AS position, count(*) OVER () AS n FROM tr),
+     f AS (SELECT unnest(range(0, 4)) AS fold)
+SELECT order_id, position, CAST(fold AS INTEGER) AS fold,
+       CASE WHEN position < n - (4 - fold) * (n // 5) THEN 'train' ELSE 'test' END AS role
+  FROM p, f
+ WHERE position < n - (3 - fold) * (n // 5)
+"""
+
+
+def _fit_feature_transform_sql() -> str:
+    num = settings.MODEL_NUMERIC_FEATURES
+    cat = settings.MODEL_CATEGORICAL_FEATURES
+    num_rows = "\nUNION ALL\n".join(
+        f"SELECT {i} AS ord, '{c}' AS source_column, quantile_cont({c}, 0.5) AS med FROM tr"
+        for i, c in enumerate(num))
+    modes = "\nUNION ALL\n".join(
+        f"SELECT {j} AS ord, '{c}' AS source_column, coalesce((SELECT v FROM (SELECT {c} AS v, count(*) AS k "
+        f"FROM tr WHERE {c} IS NOT NULL GROUP BY 1) ORDER BY k DESC, v LIMIT 1), "
+        f"'{settings.CATEGORICAL_FILL_VALUE}') AS fill FROM (SELECT 1)"
+        for j, c in enumerate(cat))
+    values = "\nUNION ALL\n".join(
+        f"SELECT DISTINCT {j} AS ord, '{c}' AS source_column, "
+        f"coalesce(tr.{c}, (SELECT fill FROM m WHERE ord = {j})) AS value FROM tr"
+        for j, c in enumerate(cat))
+    return f"""
+WITH tr AS {_training_rows_sql()},
+     nm AS (SELECT * FROM ({num_rows}) WHERE med IS NOT NULL),
+     m AS ({modes}),
+     cv AS ({values}),
+     k AS (SELECT count(*) AS kn FROM nm)
+SELECT CAST(row_number() OVER (ORDER BY ord) - 1 AS INTEGER) AS slot, 'num__' || source_column AS feature_name,
+       source_column, med AS numeric_fill, NULL::VARCHAR AS text_fill
+  FROM nm
+UNION ALL
+SELECT CAST((SELECT kn FROM k) + row_number() OVER (ORDER BY cv.ord, cv.value) - 1 AS INTEGER) AS slot,
+       'cat__' || cv.source_column || '_' || cv.value AS feature_name, cv.source_column,
+       NULL::DOUBLE AS numeric_fill, m.fill AS text_fill
+  FROM cv JOIN m USING (ord)
+"""
+
+
+FIT_FEATURE_TRANSFORM_SQL = _fit_feature_transform_sql()

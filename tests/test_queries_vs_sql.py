@@ -8,7 +8,7 @@ import pytest
 
 from compare import assert_same_rows
 from conftest import duck
-from slowship.plans import exploration, feed, feed_sql, order_dataset, registry
+from slowship.plans import exploration, feed, feed_sql, modeling, order_dataset, registry
 
 FEED_JOBS = ["assign_batches", "time_order_index", "numeric_profile", "categorical_cardinality",
              "missing_ratio", "duplicate_ratio", "batch_profile", "class_distribution",
@@ -25,10 +25,12 @@ EXPLORE_JOBS = ["monthly_order_counts", "slow_rate_by_calendar", "top_slow_segme
                 "numeric_histograms", "numeric_densities", "box_stats_by_label",
                 "numeric_correlations", "top_missing_columns", "dataset_overview", "label_counts"]
 REGISTRY_JOBS = ["champion_by_registry", "model_drift", "latest_registry_records"]
+MODEL_JOBS = ["class_weights", "time_series_folds", "fit_feature_transform"]
 
 CASES = ([(feed, feed_sql, n) for n in FEED_JOBS] + [(order_dataset, order_dataset, n) for n in DATASET_JOBS]
          + [(exploration, exploration, n) for n in EXPLORE_JOBS]
-         + [(registry, registry, n) for n in REGISTRY_JOBS])
+         + [(registry, registry, n) for n in REGISTRY_JOBS]
+         + [(modeling, modeling, n) for n in MODEL_JOBS])
 
 
 @pytest.mark.parametrize("jobs,sqls,name", CASES, ids=[c[2] for c in CASES])
