@@ -365,3 +365,27 @@ SELECT CAST((SELECT kn FROM k) + row_number() OVER (ORDER BY cv.ord, cv.value) -
 
 
 FIT_FEATURE_TRANSFORM_SQL = _fit_feature_transform_sql()
+
+
+def _encode_scoring_features_sql() -> str:
+    num = settings.MODEL_NUMERIC_FEATURES
+    cat = settings.MODEL_CATEGORICAL_FEATURES
+    num_case = "CASE lay.source_column " + " ".join(
+        f"WHEN '{c}' THEN sr.{c}::DOUBLE" for c in num) + " END"
+    cat_case = "CASE lay.source_column " + " ".join(f"WHEN '{c}' THEN sr.{c}" for c in cat) + " END"
+    return f"""
+WITH lay AS ({FIT_FEATURE_TRANSFORM_SQL}),
+     sr AS (SELECT * FROM scoring_requests),
+     nv AS (SELECT sr.order_id, lay.slot, coalesce({num_case}, lay.numeric_fill) AS value
+              FROM sr, lay WHERE lay.numeric_fill IS NOT NULL),
+     cv AS (SELECT sr.order_id, lay.slot, 1.0 AS value
+              FROM sr, lay
+             WHERE lay.text_fill IS NOT NULL
+               AND lay.feature_name = 'cat__' || lay.source_column || '_' || coalesce({cat_case}, lay.text_fill))
+SELECT order_id, slot, value FROM nv WHERE value <> 0
+UNION ALL
+SELECT order_id, slot, value FROM cv
+"""
+
+
+ENCODE_SCORING_FEATURES_SQL = _encode_scoring_features_sql()

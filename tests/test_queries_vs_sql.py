@@ -25,7 +25,7 @@ EXPLORE_JOBS = ["monthly_order_counts", "slow_rate_by_calendar", "top_slow_segme
                 "numeric_histograms", "numeric_densities", "box_stats_by_label",
                 "numeric_correlations", "top_missing_columns", "dataset_overview", "label_counts"]
 REGISTRY_JOBS = ["champion_by_registry", "model_drift", "latest_registry_records"]
-MODEL_JOBS = ["class_weights", "time_series_folds", "fit_feature_transform"]
+MODEL_JOBS = ["class_weights", "time_series_folds", "fit_feature_transform", "encode_scoring_features"]
 
 CASES = ([(feed, feed_sql, n) for n in FEED_JOBS] + [(order_dataset, order_dataset, n) for n in DATASET_JOBS]
          + [(exploration, exploration, n) for n in EXPLORE_JOBS]
