@@ -9,6 +9,7 @@ import pytest
 from compare import assert_same_rows
 from conftest import duck
 from slowship.plans import exploration, feed, feed_sql, modeling, order_dataset, registry
+from slowship.streaming import jobs as streaming
 
 FEED_JOBS = ["assign_batches", "time_order_index", "numeric_profile", "categorical_cardinality",
              "missing_ratio", "duplicate_ratio", "batch_profile", "class_distribution",
@@ -30,7 +31,8 @@ MODEL_JOBS = ["class_weights", "time_series_folds", "fit_feature_transform", "en
 CASES = ([(feed, feed_sql, n) for n in FEED_JOBS] + [(order_dataset, order_dataset, n) for n in DATASET_JOBS]
          + [(exploration, exploration, n) for n in EXPLORE_JOBS]
          + [(registry, registry, n) for n in REGISTRY_JOBS]
-         + [(modeling, modeling, n) for n in MODEL_JOBS])
+         + [(modeling, modeling, n) for n in MODEL_JOBS]
+         + [(streaming, streaming, "batch_monitor_stream")])
 
 
 @pytest.mark.parametrize("jobs,sqls,name", CASES, ids=[c[2] for c in CASES])
