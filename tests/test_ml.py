@@ -118,3 +118,27 @@ def test_grid_search_ties_pick_first_candidate(spark):
     assert [c for c, r in cv.items() if r["is_best"]] in ([0], [2])
     assert not cv[1]["is_best"]
     assert all(len(r["fold_metrics"]) == 4 for r in cv.values())
+
+
+def test_train_logistic_job_reaches_the_optimum(spark, sf0001):
+    """The job's coefficients minimise sum w logloss + |b|^2 / (2C) on the real
+    training rows and layout: no NumPy Newton step from them improves the objective."""
+    from pyspark.ml.functions import vector_to_array
+    from slowship.plans import modeling
+    got = {r["feature_name"]: r["coefficient"] for r in modeling.train_logistic_job(spark, sf0001).collect()}
+    train = modeling.training_rows(spark, sf0001)
+    layout = fit_feature_layout(train)
+    weights = class_weights(train)
+    enc = layout.transform(with_label_and_weight(train, weights)).select(
+        vector_to_array("features").alias("x"), "label", "weight").toPandas()
+    x = np.vstack(enc["x"].to_numpy())
+    y, w = enc["label"].to_numpy(), enc["weight"].to_numpy()
+    assert len(got) == len(layout.feature_names) + 1
+
+    def objective(beta):
+        z = x @ beta[:-1] + beta[-1]
+        return float(np.sum(w * (np.logaddexp(0, z) - y * z)) + beta[:-1] @ beta[:-1] / (2 * 0.5))
+
+    spark_beta = np.array([got[n] for n in layout.feature_names] + [got["intercept"]])
+    newton = _newton_logistic(x, y, w, 0.5, iters=200)
+    assert objective(spark_beta) <= objective(newton) * (1 + 1e-6) + 1e-6
