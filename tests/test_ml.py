@@ -142,3 +142,33 @@ def test_train_logistic_job_reaches_the_optimum(spark, sf0001):
     spark_beta = np.array([got[n] for n in layout.feature_names] + [got["intercept"]])
     newton = _newton_logistic(x, y, w, 0.5, iters=200)
     assert objective(spark_beta) <= objective(newton) * (1 + 1e-6) + 1e-6
+
+
+def test_tree_job_laws(spark, sf0001):
+    from pyspark.ml.functions import vector_to_array
+    from slowship.plans import modeling
+    pred = {r["order_id"]: r["predict"] for r in modeling.train_decision_tree_job(spark, sf0001).collect()}
+    train = modeling.training_rows(spark, sf0001)
+    assert len(pred) == train.count() and set(pred.values()) <= {0, 1}
+    layout = fit_feature_layout(train)
+    vectors = layout.transform(train).select("order_id", vector_to_array("features").alias("x")).collect()
+    seen = {}
+    for r in vectors:
+        key = tuple(r["x"])
+        assert seen.setdefault(key, pred[r["order_id"]]) == pred[r["order_id"]]
+
+
+def test_scoring_laws(spark, sf0001):
+    from slowship.plans import modeling
+    train = modeling.training_rows(spark, sf0001)
+    cand = Candidate(0, "logistic_regression", {"C": 0.5, "class_weight": "balanced", "max_iter": 100})
+    layout, model, enc = modeling.fit_on_all(train, cand)
+    path = os.path.join(run_dir(spark, "test-score"), "model")
+    modeling.full_model(layout, model).save(path)
+    scoring = modeling.read_table(spark, sf0001, "scoring_requests")
+    out = modeling.score_orders(spark, scoring, path, run_dir(spark, "test-score-out"))
+    assert out.count() == scoring.count()
+    assert out.columns == scoring.columns + ["predict"]
+    assert out.where(F.col("predict").isNull() | ~F.col("predict").isin(0, 1)).count() == 0
+    with pytest.raises(ValueError):
+        modeling.score_orders(spark, scoring.drop("price_sum"), path, run_dir(spark, "test-score-bad"))
