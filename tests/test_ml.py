@@ -172,3 +172,25 @@ def test_scoring_laws(spark, sf0001):
     assert out.where(F.col("predict").isNull() | ~F.col("predict").isin(0, 1)).count() == 0
     with pytest.raises(ValueError):
         modeling.score_orders(spark, scoring.drop("price_sum"), path, run_dir(spark, "test-score-bad"))
+
+
+def test_importance_table_ranks(spark):
+    from slowship.plans.modeling import importance_table
+    rng = np.random.default_rng(7)
+    rows = [tuple(float(v) for v in rng.normal(size=12)) + (int(rng.random() > 0.5),) for _ in range(300)]
+    cols = [f"f{i}" for i in range(12)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in cols) + ", is_long_delivery int")
+    enc = VectorAssembler(inputCols=cols, outputCol="features").transform(with_label_and_weight(df, None))
+    tree = fit_candidate(Candidate(0, "decision_tree", {"class_weight": None, "max_depth": 4,
+                                                       "min_samples_leaf": 5, "min_samples_split": 2}), enc, 300.0)
+    t = importance_table(spark, tree, cols).collect()
+    assert all(r["importance"] >= 0 for r in t) and sum(r["importance"] for r in t) == pytest.approx(1.0)
+    lr = fit_candidate(Candidate(0, "logistic_regression", {"C": 1.0, "class_weight": None, "max_iter": 100}),
+                       enc, 300.0)
+    table = importance_table(spark, lr, cols).collect()
+    coef = lr.coefficients.toArray()
+    by_name = {r["feature_name"]: r for r in table}
+    assert [by_name[c]["importance"] for c in cols] == pytest.approx(list(coef))
+    order = sorted(range(12), key=lambda i: (-abs(coef[i]), i))
+    assert [by_name[cols[i]]["rank"] for i in order] == list(range(1, 13))
+    assert sum(r["is_top10"] for r in table) == 10
