@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slowship.llm.text_bytes import pieces, word_bounds
+from slowship.llm.text_bytes import LETTERS, LOWER, hash_ranges, hash_words, pieces, word_bounds
 from slowship.sources.tables import table_path
 
 WINDOW = 13
@@ -25,38 +24,7 @@ WORDS_PER_HIT = 20
 #: Windows of one broadcast hash set; a larger benchmark is scanned for in several passes.
 BLOCK_WINDOWS = 1_000_000
 
-_LOWER = bytes.maketrans(ascii_uppercase.encode(), ascii_lowercase.encode())
-_IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _BITMAP_BITS = 22
-_BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
-_BYTE_VALUE = np.random.default_rng(7).integers(0, 2 ** 64, 256, dtype=np.uint64)[np.frombuffer(bytes(range(256)).translate(_LOWER), np.uint8)]
-
-
-class _Powers:
-    """Powers of an odd number modulo 2^64, and of its inverse, as far as they were asked for."""
-
-    def __init__(self, base: int):
-        self.base, self.up, self.down = base, np.ones(1, np.uint64), np.ones(1, np.uint64)
-
-    def reach(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < size:
-            ones = np.ones(size, np.uint64)
-            ones[1:] = self.base
-            self.up = np.cumprod(ones, dtype=np.uint64)
-            ones[1:] = pow(self.base, -1, 2 ** 64)
-            self.down = np.cumprod(ones, dtype=np.uint64)
-        return self.up, self.down
-
-
-_BYTE_POWERS, _WORD_POWERS = _Powers(_BYTE_BASE), _Powers(_WORD_BASE)
-
-
-def _range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, powers: _Powers) -> np.ndarray:
-    """Polynomial hash of ``values[start:end]`` for every range, whatever its place."""
-    up, down = powers.reach(len(values) + 1)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * up[:len(values)], dtype=np.uint64)))
-    mixed = (sums[end] - sums[start]) * down[start]
-    return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(_WORD_BASE)
 
 
 class Windows:
@@ -68,7 +36,7 @@ class Windows:
 
     def add(self, item: str | None, text: str | None, window: int) -> None:
         data = np.frombuffer((text or "").encode(), np.uint8)
-        start, end = word_bounds(data, np.array([0, len(data)]), _IN_WORD)
+        start, end = word_bounds(data, np.array([0, len(data)]), LETTERS)
         length = min(window, len(start))
         if length:
             hashes = window_hashes(data, start, end, length)
@@ -88,25 +56,25 @@ class Windows:
 
 def window_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, length: int) -> np.ndarray:
     first = np.arange(len(start) - length + 1)
-    return _range_hashes(_range_hashes(_BYTE_VALUE[data], start, end, _BYTE_POWERS), first, first + length, _WORD_POWERS)
+    return hash_ranges(hash_words(data, start, end), first, first + length)
 
 
 def window_text(data: np.ndarray, start: np.ndarray, end: np.ndarray, i: int, length: int) -> bytes:
-    return b" ".join(data[a:b].tobytes() for a, b in zip(start[i:i + length], end[i:i + length])).translate(_LOWER)
+    return b" ".join(data[a:b].tobytes() for a, b in zip(start[i:i + length], end[i:i + length])).translate(LOWER)
 
 
 def _scan_piece(data: np.ndarray, bounds: np.ndarray, windows: list) -> tuple[np.ndarray, dict, dict]:
     """Words per text; for the texts with hits, the places of hit words and the items."""
-    start, end = word_bounds(data, bounds, _IN_WORD)
+    start, end = word_bounds(data, bounds, LETTERS)
     first = np.searchsorted(start, bounds)  # of each text's words
     owner = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
-    words = _range_hashes(_BYTE_VALUE[data], start, end, _BYTE_POWERS)
+    words = hash_words(data, start, end)
     places, items = defaultdict(set), defaultdict(set)
     for length, bitmap, by_hash in windows:
         if len(start) < length:
             continue
         at = np.arange(len(start) - length + 1)
-        hashes = _range_hashes(words, at, at + length, _WORD_POWERS)
+        hashes = hash_ranges(words, at, at + length)
         at = np.flatnonzero(bitmap[hashes >> np.uint64(64 - _BITMAP_BITS)])
         at = at[owner[at] == owner[at + length - 1]]
         for i, h in zip(at.tolist(), hashes[at].tolist()):
