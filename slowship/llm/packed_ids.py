@@ -8,7 +8,7 @@ ids, magic.
 Block of up to ``BLOCK`` ids: its minimum, its bit width and its number of
 exceptions; the ids less the minimum, cut to the width and packed, high bits first;
 the places of the exceptions, then what the cut took from them.  The width fits
-all but the largest tenth of the block.
+that percentile of the block which makes it smallest.
 """
 
 from __future__ import annotations
@@ -21,8 +21,10 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK = 1024
-#: Share of a block's values that its bit width must fit.
-FITTING = 0.9
+#: Percentiles that a block's bit width may be chosen to fit.
+PERCENTILES = (75, 90, 95, 98, 100)
+#: Bits of an exception: its place and the rest of its value.
+_EXCEPTION_BITS = 48
 MAGIC = b"PFORIDS1"
 _HEAD = np.dtype([("least", "<u4"), ("width", "u1"), ("unused", "u1"), ("exceptions", "<u2")])
 _TAIL = Struct("<QQQ8s")
@@ -38,8 +40,10 @@ def pack(ids: np.ndarray) -> list[bytes]:
         full = np.pad(run, (0, -len(run) % BLOCK), mode="edge").reshape(-1, BLOCK)
         least = full.min(1)
         over = full - least[:, None]
-        fits = np.partition(over, int(FITTING * (BLOCK - 1)), axis=1)[:, int(FITTING * (BLOCK - 1))]
-        width = np.frexp(fits.astype(np.float64))[1].astype(np.uint8)
+        ranks = [p * (BLOCK - 1) // 100 for p in PERCENTILES]
+        widths = np.frexp(np.partition(over, ranks, axis=1)[:, ranks].astype(np.float64))[1]
+        size = BLOCK * widths + _EXCEPTION_BITS * (BLOCK - 1 - np.array(ranks))
+        width = widths[np.arange(len(full)), size.argmin(1)].astype(np.uint8)
         rest = over >> np.minimum(width, 31)[:, None] >> (width == 32)[:, None]
         head = np.zeros(len(full), _HEAD)
         head["least"], head["width"], head["exceptions"] = least, width, np.count_nonzero(rest, 1)

@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,36 +30,55 @@ from slowship.sources.tables import table_path
 END_ID = 2
 _PIECE_BYTES = 1 << 24
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+_MARK = np.array([32 < b < 127 and not chr(b).isalnum() for b in range(256)])
+#: Words whose ids a Python worker keeps, and words that are encoded at a time.
+_KNOWN, _BATCH = 2_000_000, 20_000
 
 
 class TextEncoder:
-    """Encodes Arrow columns with a byte-level tokenizer, each distinct word once."""
+    """Encodes Arrow columns with a byte-level tokenizer, each distinct word once.
+
+    Words stay known from one call to the next; when there are too many, the
+    encoder starts over with those of the latest texts.
+    """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
+        self.words, self.ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield (lengths, ids) for runs of texts; nulls count as empty."""
         for data, bounds in pieces(texts, _PIECE_BYTES):
             starts = word_starts(data, bounds)
             words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)]).dictionary_encode()
-            coded = self.tokenizer.encode_batch_fast([w.decode() for w in words.dictionary.to_pylist()], add_special_tokens=False)
-            found = pa.array((e.ids for e in coded), pa.large_list(pa.uint32())).take(words.indices)
+            if len(self.words) + len(words.dictionary) > _KNOWN:
+                self.words, self.ids = self.words[:0], self.ids[:0]
+            new = words.dictionary.filter(pc.is_null(pc.index_in(words.dictionary, value_set=self.words)))
+            self.words = pa.concat_arrays([self.words, new])
+            self.ids = pa.concat_arrays([self.ids, *(self._ids(new[i:i + _BATCH]) for i in range(0, len(new), _BATCH))])
+            found = self.ids.take(pc.index_in(words.dictionary, value_set=self.words).take(words.indices))
             ends = found.offsets.to_numpy()[np.searchsorted(starts, bounds)]
             yield np.diff(ends), found.values.to_numpy()
 
+    def _ids(self, words: pa.Array) -> pa.Array:
+        coded = self.tokenizer.encode_batch_fast([w.decode() for w in words.to_pylist()], add_special_tokens=False)
+        return pa.array([e.ids for e in coded], pa.large_list(pa.uint32()))
+
 
 def word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Places where texts can be cut without changing their tokens, and the end of ``data``.
 
-    The tokenizer never joins a space to the character before it unless that is
-    white space too.  After C2, E1, E2 or E3 a character may be white space
-    outside ASCII, so there is no cut.
+    The tokenizer's own split always falls between an ASCII letter and a
+    punctuation mark, and before white space that follows another character.
+    After C2, E1, E2 or E3 a character may be white space outside ASCII, so there
+    is no cut.
     """
     before = np.concatenate((np.full(3, 32, np.uint8), data))
-    cut = (data == 32) & ~_BLANK[before[2:-1]] & (before[1:-2] != 0xC2) & ~((before[:-3] >= 0xE1) & (before[:-3] <= 0xE3))
+    cut = _BLANK[data] & ~_BLANK[before[2:-1]] & (before[1:-2] != 0xC2) & ~((before[:-3] >= 0xE1) & (before[:-3] <= 0xE3))
+    cut |= _LETTER[before[2:-1]] & _MARK[data]
     cut[bounds[:-1][bounds[:-1] < len(data)]] = True
     return np.append(np.flatnonzero(cut), len(data))
 
