@@ -28,6 +28,10 @@ def union_batches(history: DataFrame, batch: DataFrame) -> DataFrame:
     return history.unionByName(batch, allowMissingColumns=True)
 
 
+#: Share of a sum of squares that counts as a rounding error.
+ROUNDING = 1e-12
+
+
 def batch_number(batch_col: str = "batch_id") -> Column:
     """Numeric part of a ``batch_0001``-style id (orders batches numerically)."""
     return F.regexp_extract(F.col(batch_col), r"(\d+)$", 1).cast("long")
@@ -119,7 +123,11 @@ def reference_stats(rows: DataFrame, key: str, value_cols: Sequence[str],
     Columns: ``batch_no``, ``ref_rows``, and per column ``ref_n_<c>``,
     ``ref_mean_<c>``, ``ref_std_<c>``.
     """
-    d = arrival_deltas(rows, key, value_cols, batch_col, position)
+    return stats_before(arrival_deltas(rows, key, value_cols, batch_col, position), value_cols)
+
+
+def stats_before(d: DataFrame, value_cols: Sequence[str]) -> DataFrame:
+    """``reference_stats`` from the deltas ``d`` of all batches."""
     cols = ["d_rows", *[f"d_{t}_{c}" for c in value_cols for t in ("n", "s", "q")]]
     run = exclusive_running_sums(d, "batch_no", cols)
     out = [F.col("batch_no"), F.col("d_rows__before").alias("ref_rows")]
@@ -128,6 +136,8 @@ def reference_stats(rows: DataFrame, key: str, value_cols: Sequence[str],
         s = F.col(f"d_s_{c}__before")
         q = F.col(f"d_q_{c}__before")
         mean = F.when(n > 0, s / n + F.col(f"shift_{c}"))
-        var = F.when(n > 1, F.greatest((q - s * s / n) / (n - 1), F.lit(0.0)))
+        squares = q - s * s / n
+        # What is left of equal values after the subtraction is rounding, not spread.
+        var = F.when(n > 1, F.when(squares > ROUNDING * q, squares / (n - 1)).otherwise(F.lit(0.0)))
         out += [n.alias(f"ref_n_{c}"), mean.alias(f"ref_mean_{c}"), F.sqrt(var).alias(f"ref_std_{c}")]
     return run.select(*out)

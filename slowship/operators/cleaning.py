@@ -43,10 +43,12 @@ def column_kinds(df: DataFrame, cols: Sequence[str]) -> tuple[list[str], list[st
 
 def batch_cleaning_stats(dedup: DataFrame, cols: Sequence[str], by: str = "batch_id",
                          required: Sequence[str] = settings.REQUIRED_COLUMNS,
-                         drop_ratio: float = settings.DROP_COLUMNS_MISSING_RATIO) -> DataFrame:
+                         drop_ratio: float = settings.DROP_COLUMNS_MISSING_RATIO,
+                         absent: Sequence[str] = ()) -> DataFrame:
     """One row per batch of de-duplicated rows: ``rows_after``, and per
     column ``<c>__null_share``, ``<c>__dropped`` and, for numeric columns,
-    ``<c>__median`` (exact; 0 when the batch has no value).
+    ``<c>__median`` (exact; 0 when the batch has no value).  Columns that the
+    input is ``absent`` of count as dropped, required or not.
 
     Batches hold a bounded number of rows, so the exact ``percentile`` of a
     batch is held in memory per batch.
@@ -59,7 +61,7 @@ def batch_cleaning_stats(dedup: DataFrame, cols: Sequence[str], by: str = "batch
         aggs.append(F.percentile(F.col(c).cast("double"), 0.5).alias(f"{c}__med"))
     stats = dedup.groupBy(by).agg(*aggs)
     for c in cols:
-        dropped = (F.col(f"{c}__null_share") > drop_ratio) & F.lit(c not in required)
+        dropped = F.lit(True) if c in absent else (F.col(f"{c}__null_share") > drop_ratio) & F.lit(c not in required)
         stats = stats.withColumn(f"{c}__dropped", dropped)
     for c in num:
         stats = stats.withColumn(f"{c}__median", F.coalesce(F.col(f"{c}__med"), F.lit(0.0))).drop(f"{c}__med")
@@ -91,7 +93,8 @@ def clean_batches(batches: DataFrame, cols: Sequence[str], by: str = "batch_id",
                   position: str | None = "position",
                   required: Sequence[str] = settings.REQUIRED_COLUMNS,
                   drop_ratio: float = settings.DROP_COLUMNS_MISSING_RATIO,
-                  fill_text: str = settings.CATEGORICAL_FILL_VALUE) -> tuple[DataFrame, DataFrame]:
+                  fill_text: str = settings.CATEGORICAL_FILL_VALUE,
+                  absent: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Clean every batch; returns (cleaned rows, per-batch statistics).
 
     The input is first clustered by batch so de-duplication, statistics and
@@ -99,7 +102,7 @@ def clean_batches(batches: DataFrame, cols: Sequence[str], by: str = "batch_id",
     """
     clustered = batches.repartition(by)
     dedup = dedup_batches(clustered, cols, by, position)
-    stats = batch_cleaning_stats(dedup, cols, by, required, drop_ratio)
+    stats = batch_cleaning_stats(dedup, cols, by, required, drop_ratio, absent)
     keep = [position] if position else []
     return apply_cleaning(dedup, stats, cols, by, fill_text, keep), stats
 

@@ -34,7 +34,7 @@ from slowship.operators.profile import (
 )
 from slowship.session import run_dir, state_dir
 from slowship.sources.history import history_append
-from slowship.sources.tables import read_table
+from slowship.sources.tables import FEED_SCHEMA, absent_columns, read_table, table_path
 
 FEED = "delivery_records"
 COLS = settings.FEED_COLUMNS
@@ -69,17 +69,21 @@ def parsed_view(batches: DataFrame) -> DataFrame:
 
 @dataclass
 class CleanedFeed:
-    """Cleaned rows of every batch and the per-batch cleaning statistics."""
+    """Cleaned rows of every batch, the per-batch cleaning statistics, the
+    rows before cleaning (as checked, and as received), and the feed columns
+    that the input doesn't hold."""
     rows: DataFrame
     stats: DataFrame
     raw: DataFrame
+    received: DataFrame
+    absent: tuple[str, ...] = ()
 
 
-def clean_feed(batches: DataFrame) -> CleanedFeed:
+def clean_feed(batches: DataFrame, absent: tuple[str, ...] = ()) -> CleanedFeed:
     """Clean every batch (see ``slowship.operators.cleaning``)."""
     parsed = parsed_view(batches)
-    rows, stats = clean_batches(parsed, COLS)
-    return CleanedFeed(rows=rows, stats=stats, raw=parsed)
+    rows, stats = clean_batches(parsed, COLS, absent=absent)
+    return CleanedFeed(rows=rows, stats=stats, raw=parsed, received=batches, absent=absent)
 
 
 def _batched(spark: SparkSession, root: str) -> DataFrame:
@@ -87,24 +91,35 @@ def _batched(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_feed(spark: SparkSession, root: str) -> CleanedFeed:
-    """Store the raw and cleaned copy of every batch, then read them back.
+    """The feed cut into batches and cleaned, written once for this run and read back.
 
-    The copies are partitioned by ``batch_id`` under the job's state folder
-    and replace only their own batches, so writing again is idempotent.
     Jobs that look at cleaned rows more than once compute from these copies
     instead of re-running ordering and cleaning for every branch of the plan.
+    Each run has a folder of its own, so a result never changes when another run
+    starts or the feed is replaced.
     """
-    base = state_dir(spark, "archive", root)
-    write_batches(feed_batches(read_feed(spark, root)), os.path.join(base, "raw"))
+    base = run_dir(spark, "feed")
+    feed_batches(read_feed(spark, root)).write.parquet(os.path.join(base, "raw"))
     raw = spark.read.parquet(os.path.join(base, "raw")).select(*COLS, "position", "batch_id")
-    cleaned = clean_feed(raw)
-    write_batches(cleaned.rows, os.path.join(base, "cleaned"))
-    stats_path = os.path.join(run_dir(spark, "batch_stats"), "stats")
-    cleaned.stats.write.parquet(stats_path)
+    cleaned = clean_feed(raw, absent_columns(spark, table_path(root, FEED), FEED_SCHEMA))
+    cleaned.stats.write.parquet(os.path.join(base, "stats"))
+    cleaned.rows.write.parquet(os.path.join(base, "cleaned"))
     return CleanedFeed(
         rows=spark.read.parquet(os.path.join(base, "cleaned")).select(*COLS, "batch_id", "position"),
-        stats=spark.read.parquet(stats_path),
-        raw=parsed_view(raw))
+        stats=spark.read.parquet(os.path.join(base, "stats")), raw=cleaned.raw, received=raw,
+        absent=cleaned.absent)
+
+
+def recorded(spark: SparkSession, root: str, report: DataFrame, name: str, key: str = "batch_id") -> DataFrame:
+    """``report``, worked out once, after adding it to the history ``name`` of the tables at ``root``.
+
+    The history keeps records of earlier feeds; the result holds this run's only.
+    """
+    path = run_dir(spark, name)
+    report.write.parquet(path)
+    out = spark.read.parquet(path)
+    history_append(out, os.path.join(state_dir(spark, "history", root), name), key=key)
+    return out.select(*report.columns)
 
 
 # ------------------------------------------------------------ profiles
@@ -151,10 +166,7 @@ def batch_profiles(parsed: DataFrame) -> DataFrame:
 
 def batch_profile_job(spark: SparkSession, root: str) -> DataFrame:
     """Profile every batch and append the profiles to the batch history."""
-    prof = batch_profiles(_batched(spark, root))
-    path = os.path.join(state_dir(spark, "history", root), "batch_profile")
-    history_append(prof, path)
-    return spark.read.parquet(path).select(*prof.columns)
+    return recorded(spark, root, batch_profiles(_batched(spark, root)), "batch_profile")
 
 
 def class_distribution_job(spark: SparkSession, root: str) -> DataFrame:
@@ -228,10 +240,11 @@ def quality_reports(cleaned: CleanedFeed, required=settings.REQUIRED_COLUMNS,
                 *[F.avg(F.col(c).isNull().cast("double")).alias(f"m_{c}") for c in COLS]]
     r = raw.groupBy("batch_id").agg(*raw_aggs)
     r_dup = F.coalesce(F.try_divide(F.col("rows") - F.col("distinct_rows"), F.col("rows")), F.lit(0.0))
+    lacking = F.array(*[F.lit(c) for c in COLS if c in cleaned.absent and c in required]).cast("array<string>")
     raw_rep = r.select(
         "batch_id", F.lit("raw").alias("stage"), F.col("rows").cast("long"),
-        F.lit(len(COLS)).alias("columns"), F.array().cast("array<string>").alias("missing_columns"),
-        high_list("m_").alias("high_missing_columns"), r_dup.alias("duplicate_ratio"),
+        F.lit(len(COLS) - len(cleaned.absent)).alias("columns"), lacking.alias("missing_columns"),
+        high_list("m_", lambda c: F.lit(c not in cleaned.absent)).alias("high_missing_columns"), r_dup.alias("duplicate_ratio"),
         F.col("invalid_time_rows").cast("long"), F.col("invalid_target_count").cast("long"))
 
     rows = cleaned.rows
@@ -262,10 +275,7 @@ def quality_reports(cleaned: CleanedFeed, required=settings.REQUIRED_COLUMNS,
 
 def batch_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Quality reports of every batch, appended to the quality history."""
-    rep = quality_reports(stage_feed(spark, root))
-    path = os.path.join(state_dir(spark, "history", root), "quality")
-    history_append(rep, path)
-    return spark.read.parquet(path).select(*rep.columns)
+    return recorded(spark, root, quality_reports(stage_feed(spark, root)), "quality")
 
 
 def schema_checks(cleaned: CleanedFeed, required=settings.REQUIRED_COLUMNS) -> DataFrame:
@@ -323,10 +333,7 @@ def cleaning_reports(cleaned: CleanedFeed) -> DataFrame:
 
 def cleaning_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Cleaning reports of every batch, appended to the cleaning history."""
-    rep = cleaning_reports(stage_feed(spark, root))
-    path = os.path.join(state_dir(spark, "history", root), "cleaning")
-    history_append(rep, path)
-    return spark.read.parquet(path).select(*rep.columns)
+    return recorded(spark, root, cleaning_reports(stage_feed(spark, root)), "cleaning")
 
 
 # ------------------------------------------------------------ storage
@@ -342,8 +349,14 @@ def write_batches(df: DataFrame, path: str) -> None:
 
 
 def archive_batches_job(spark: SparkSession, root: str) -> DataFrame:
-    """Store a raw and a cleaned copy of every batch; report rows stored."""
+    """Keep a raw and a cleaned copy of every batch in the feed's archive; report rows stored.
+
+    A batch that is archived again replaces its own copies alone.
+    """
     staged = stage_feed(spark, root)
+    archive = state_dir(spark, "archive", root)
+    write_batches(staged.received, os.path.join(archive, "raw"))
+    write_batches(staged.rows, os.path.join(archive, "cleaned"))
     raw_n = staged.raw.groupBy("batch_id").agg(F.count("*").alias("raw_rows"))
     clean_n = staged.rows.groupBy("batch_id").agg(F.count("*").alias("cleaned_rows"))
     return raw_n.join(clean_n, "batch_id", "left").select(
@@ -366,22 +379,23 @@ def accumulate_latest_orders_job(spark: SparkSession, root: str) -> DataFrame:
     return accumulated_table(stage_feed(spark, root).rows)
 
 
-def target_drift(cleaned: CleanedFeed) -> DataFrame:
+def target_drift(cleaned: CleanedFeed, ref: DataFrame | None = None) -> DataFrame:
     """Per batch: mean label, mean label of the accumulated table before it,
-    and their absolute difference (0 for the first batch)."""
+    and their absolute difference (0 for the first batch).  ``ref`` are the
+    reference statistics, if they are known already."""
     cur = cleaned.rows.groupBy("batch_id").agg(F.avg(TARGET).alias("current_target_ratio"))
-    ref = reference_stats(cleaned.rows, KEY, [TARGET])
+    ref = ref or reference_stats(cleaned.rows, KEY, [TARGET])
     out = cur.withColumn("batch_no", batch_number()).join(ref, "batch_no", "left")
     reference = F.coalesce(F.col(f"ref_mean_{TARGET}"), F.col("current_target_ratio"))
     return out.select("batch_id", "current_target_ratio", reference.alias("reference_target_ratio"),
                       F.abs(F.col("current_target_ratio") - reference).alias("target_ratio_change"))
 
 
-def feature_drift(cleaned: CleanedFeed, cols=settings.DRIFT_COLUMNS) -> DataFrame:
+def feature_drift(cleaned: CleanedFeed, cols=settings.DRIFT_COLUMNS, ref: DataFrame | None = None) -> DataFrame:
     """Per batch after the first and kept drift column: standardised shift of
     the batch mean against the accumulated table before it."""
     cur = cleaned.rows.groupBy("batch_id").agg(*[F.avg(c).alias(f"cur_{c}") for c in cols])
-    ref = reference_stats(cleaned.rows, KEY, cols)
+    ref = ref or reference_stats(cleaned.rows, KEY, cols)
     joined = (cur.withColumn("batch_no", batch_number())
               .join(ref, "batch_no", "inner")
               .join(cleaned.stats.select("batch_id", *[f"{c}__dropped" for c in cols]), "batch_id")
@@ -398,10 +412,7 @@ def feature_drift(cleaned: CleanedFeed, cols=settings.DRIFT_COLUMNS) -> DataFram
 
 def target_drift_by_batch_job(spark: SparkSession, root: str) -> DataFrame:
     """Target drift of every batch, appended to the drift history."""
-    rep = target_drift(stage_feed(spark, root))
-    path = os.path.join(state_dir(spark, "history", root), "target_drift")
-    history_append(rep, path)
-    return spark.read.parquet(path).select(*rep.columns)
+    return recorded(spark, root, target_drift(stage_feed(spark, root)), "target_drift")
 
 
 def feature_drift_by_batch_job(spark: SparkSession, root: str) -> DataFrame:

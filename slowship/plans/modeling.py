@@ -178,6 +178,8 @@ def refit_and_register(spark: SparkSession, train: DataFrame, cv: DataFrame, reg
     model_path = os.path.join(registry_dir, "models", version)
     full_model(layout, model).write().overwrite().save(model_path)
     enc.unpersist()
+    history_append(importance_table(spark, model, layout.feature_names).drop("is_top10").withColumn("batch_id", F.lit(batch_id))
+                   .withColumn("version", F.lit(version)), os.path.join(registry_dir, "importance"), key="version")
     entry = (REGISTRY_NAME, version, batch_id, cand.model_type, json.dumps(cand.params, sort_keys=True),
              (val["accuracy"], val["precision"], val["recall"], val["f1"]),
              (train_m["accuracy"], train_m["precision"], train_m["recall"], train_m["f1"]),
@@ -193,6 +195,16 @@ def refit_and_register(spark: SparkSession, train: DataFrame, cv: DataFrame, reg
             "model": model, "layout": layout, "model_path": model_path}
 
 
+IMPORTANCE_SCHEMA = T.StructType([
+    T.StructField("feature_name", T.StringType()), T.StructField("importance", T.DoubleType()), T.StructField("rank", T.IntegerType()),
+    T.StructField("batch_id", T.StringType()), T.StructField("version", T.StringType())])
+
+
+def version_importance(spark: SparkSession, registry_dir: str) -> DataFrame:
+    """The importance tables saved with the versions of a registry."""
+    return history_scan(spark, os.path.join(registry_dir, "importance"), IMPORTANCE_SCHEMA)
+
+
 def registry_dir(spark: SparkSession, root: str) -> str:
     return state_dir(spark, "registry", root)
 

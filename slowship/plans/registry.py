@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slowship.operators import registry as reg
-from slowship.session import state_dir
-from slowship.sources.history import history_append
+from slowship.plans.feed import recorded
 from slowship.sources.tables import read_table
 
 
@@ -30,9 +27,7 @@ def champion_by_registry_job(spark: SparkSession, root: str) -> DataFrame:
 def model_drift_job(spark: SparkSession, root: str) -> DataFrame:
     """Model drift of every version, appended to the model-drift history."""
     out = reg.model_drift(read_registry(spark, root), validation_f1())
-    path = os.path.join(state_dir(spark, "history", root), "model_drift")
-    history_append(out, path, key="registry")
-    return spark.read.parquet(path).select(*out.columns)
+    return recorded(spark, root, out, "model_drift", key="registry")
 
 
 def latest_registry_records_job(spark: SparkSession, root: str) -> DataFrame:

@@ -90,6 +90,12 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def absent_columns(spark: SparkSession, path: str, schema: T.StructType) -> tuple[str, ...]:
+    """Columns of ``schema`` that the files at ``path`` don't hold; reading with the schema makes them null."""
+    held = set(spark.read.parquet(path).columns)
+    return tuple(c for c in schema.names if c not in held)
+
+
 def read_table(spark: SparkSession, root: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read table ``name`` from ``root`` with its declared schema.
