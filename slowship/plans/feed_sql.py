@@ -16,7 +16,7 @@ REQ = settings.REQUIRED_COLUMNS
 TIME = settings.TIME_COLUMN
 
 _TIME_RE = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
-_PARSE = (f"CASE WHEN regexp_full_match({TIME}, '{_TIME_RE}') "
+PARSE_TIME = (f"CASE WHEN regexp_full_match({TIME}, '{_TIME_RE}') "
           f"THEN try_strptime({TIME}, '%Y-%m-%d %H:%M:%S') END")
 _TIES = ", ".join(f"{c} ASC NULLS FIRST" for c in COLS if c != "order_id")
 _COLLIST = ", ".join(COLS)
@@ -27,13 +27,13 @@ ASSIGN_BATCHES_SQL = f"""
 SELECT {_COLLIST}, position, printf('batch_%04d', position // {settings.BATCH_SIZE} + 1) AS batch_id
   FROM (SELECT *, row_number() OVER (ORDER BY _t ASC NULLS LAST, order_id ASC NULLS FIRST, {_TIES}) - 1
                   AS position
-          FROM (SELECT *, {_PARSE} AS _t FROM delivery_records))
+          FROM (SELECT *, {PARSE_TIME} AS _t FROM delivery_records))
 """
 
 # Batches with the purchase time parsed; the base of every per-batch check.
 _PARSED = f"""
 (SELECT {_PCOLS}, position, batch_id
-   FROM (SELECT *, {_PARSE} AS _t FROM ({ASSIGN_BATCHES_SQL})))
+   FROM (SELECT *, {PARSE_TIME} AS _t FROM ({ASSIGN_BATCHES_SQL})))
 """
 
 TIME_ORDER_INDEX_SQL = """

@@ -30,11 +30,13 @@ from slowship.ml.models import (
 )
 from slowship.ml.validation import cross_validate, fold_uses, index_training_rows
 from slowship.operators.accumulate import batch_number
+from slowship.operators.ordering import time_sort
 from slowship.operators.registry import champions
 from slowship.plans.feed import accumulated_table, stage_feed
 from slowship.session import run_dir, state_dir
 from slowship.sources.history import history_append, history_scan
-from slowship.sources.tables import read_table
+from slowship.sources.csv_io import csv_scan, csv_sink
+from slowship.sources.tables import SCHEMAS, read_table, table_path
 
 TARGET = settings.TARGET_COLUMN
 KEY = settings.KEY_COLUMN
@@ -213,16 +215,15 @@ def registry_entries(spark: SparkSession, root: str) -> DataFrame:
     return history_scan(spark, os.path.join(registry_dir(spark, root), "entries"), REGISTRY_SCHEMA)
 
 
-def _last_batch(spark: SparkSession, root: str) -> str:
-    rows = stage_feed(spark, root).rows
-    return rows.agg(F.max_by("batch_id", batch_number())).first()[0]
+def _last_batch(train: DataFrame) -> str:
+    return train.agg(F.max_by("batch_id", batch_number())).first()[0]
 
 
 def refit_best_model_job(spark: SparkSession, root: str) -> DataFrame:
     """Refit the grid winner on all training rows, register it, and report it."""
     train = training_rows(spark, root)
     cv = cross_validate(index_training_rows(train), default_grid())
-    last = _last_batch(spark, root)
+    last = _last_batch(train)
     rec = refit_and_register(spark, train, cv, registry_dir(spark, root),
                              f"v{int(last.split('_')[-1]):03d}", last)
     out = spark.createDataFrame([(rec["model_type"], rec["params"], rec["rows"], rec["feature_count"],
@@ -279,42 +280,84 @@ def score_orders(spark: SparkSession, scoring: DataFrame, model_path: str, out_d
     """Score every input row with the saved pipeline: all input columns plus
     ``predict``.  Scoring applies no cleaning; the pipeline fills and encodes.
     Fails if a feature column is missing."""
-    model = PipelineModel.load(model_path)
-    needed = settings.MODEL_NUMERIC_FEATURES + settings.MODEL_CATEGORICAL_FEATURES
-    missing = [c for c in needed if c not in scoring.columns]
+    missing = [c for c in settings.MODEL_NUMERIC_FEATURES + settings.MODEL_CATEGORICAL_FEATURES if c not in scoring.columns]
     if missing:
         raise ValueError(f"scoring input lacks feature columns: {missing}")
+    model = PipelineModel.load(model_path)
     started = time.time()
-    scored = model.transform(scoring).select(*scoring.columns,
+    scored = model.transform(scoring).select(*[F.col(f"`{c}`") for c in scoring.columns],
                                              F.col(PREDICTION).cast("int").alias("predict"))
-    scored.write.mode("overwrite").parquet(os.path.join(out_dir, "predictions"))
-    out = spark.read.parquet(os.path.join(out_dir, "predictions"))
+    scored.write.parquet(os.path.join(out_dir, "predictions"))
+    out = spark.read.schema(scored.schema).parquet(os.path.join(out_dir, "predictions"))
     log = spark.createDataFrame([(out.count(), time.time() - started, model_path)],
                                 "rows_scored bigint, seconds double, model_path string")
-    log.write.mode("overwrite").json(os.path.join(out_dir, "scoring_log"))
+    log.write.json(os.path.join(out_dir, "scoring_log"))
     return out
 
 
-def score_orders_csv(spark: SparkSession, csv_path: str, model_path: str, out_dir: str) -> DataFrame:
-    """Score a headered CSV file of orders (the feature columns of the feed,
-    label optional) with a saved pipeline; the purchase time stays text."""
-    from slowship.sources.csv_io import csv_scan
-    from slowship.sources.tables import SCHEMAS
-    return score_orders(spark, csv_scan(spark, csv_path, SCHEMAS["scoring_requests"]), model_path, out_dir)
-
-
-def score_orders_job(spark: SparkSession, root: str) -> DataFrame:
-    """Score the scoring requests with the registry's champion.  When the
-    registry holds no model yet, the grid winner on the whole feed is
-    trained and registered first."""
-    scoring = read_table(spark, root, "scoring_requests")
+def champion_path(spark: SparkSession, root: str) -> str:
+    """Where the registry's champion is saved; an error if there is none."""
     champ = champion_entry(spark, root)
     if champ is None:
+        raise RuntimeError("no champion model in the registry: run a training job first")
+    return champ["model_path"]
+
+
+def score_with_champion(spark: SparkSession, root: str, scoring: DataFrame) -> DataFrame:
+    """Score ``scoring`` with the champion trained on the feed under ``root``.
+
+    Updates, retraining and refits all register their versions in the same
+    registry, so the best of them scores."""
+    return score_orders(spark, scoring, champion_path(spark, root), run_dir(spark, "scoring"))
+
+
+def score_csv_with_champion(spark: SparkSession, root: str, csv_path: str) -> DataFrame:
+    """Score a headered CSV file of orders and write the predictions as CSV.
+
+    Columns are matched by name; those that the feed doesn't know pass through as
+    text.  The predictions are in order of purchase."""
+    scored = score_with_champion(spark, root, csv_scan(spark, csv_path, SCHEMAS["scoring_requests"]))
+    ordered = time_sort(scored, settings.TIME_COLUMN, KEY) if {settings.TIME_COLUMN, KEY} <= set(scored.columns) else scored
+    csv_sink(ordered, os.path.join(run_dir(spark, "scoring"), "predictions_csv"))
+    return scored
+
+
+def ensure_champion(spark: SparkSession, root: str) -> None:
+    """Train on the whole feed and register the grid winner if nothing is registered yet."""
+    if champion_entry(spark, root) is None:
         refit_best_model_job(spark, root)
-        champ = champion_entry(spark, root)
-    if champ is None:
-        raise RuntimeError("no champion model in the registry")
-    return score_orders(spark, scoring, champ["model_path"], run_dir(spark, "scoring"))
+
+
+def score_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    """Train a first champion if need be, then score the scoring requests with
+    all the columns that their file holds."""
+    ensure_champion(spark, root)
+    return score_with_champion(spark, root, spark.read.parquet(table_path(root, "scoring_requests")))
+
+
+def evaluate_before_training_job(spark: SparkSession, root: str) -> DataFrame:
+    """Score each feed batch with a model trained on the batches before it only."""
+    rows = stage_feed(spark, root).rows
+    numbers = sorted(r["n"] for r in rows.select(batch_number().alias("n")).distinct().toLocalIterator())
+    found = []
+    for number in numbers[1:]:
+        path = run_dir(spark, "training_rows")
+        labelled(accumulated_table(rows.where(batch_number() < number))).write.parquet(path)
+        train, test = spark.read.parquet(path), labelled(rows.where(batch_number() == number))
+        labels = [r[TARGET] for r in train.select(F.col(TARGET).cast("int")).distinct().collect()]
+        tested = test.count()
+        if not labels or not tested:
+            continue
+        if len(labels) == 1:
+            scored = test.select(F.col(TARGET).alias("label"), F.lit(float(labels[0])).alias(PREDICTION))
+        else:
+            layout, model, enc = fit_on_all(train, _logistic_champion(), tol=1e-10)
+            enc.unpersist()
+            scored = model.transform(layout.transform(with_label_and_weight(test, None)))
+        m = confusion_metrics(scored).first()
+        found.append((f"batch_{number:04d}", train.count(), tested, m["accuracy"], m["precision"], m["recall"], m["f1"]))
+    return spark.createDataFrame(found, "batch_id string, training_rows bigint, tested_rows bigint, accuracy double, "
+                                        "precision double, recall double, f1 double")
 
 
 # ------------------------------------------------------------ reference SQL

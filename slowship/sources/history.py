@@ -32,9 +32,9 @@ def history_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 def json_history_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read JSON-lines records with a declared schema; blank lines are
-    skipped and a missing file is an empty table."""
+    skipped, an unreadable record is an error and a missing file is an empty table."""
     try:
-        return (spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+        return (spark.read.schema(schema).option("mode", "FAILFAST").json(path)
                 .dropna(how="all"))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):

@@ -71,6 +71,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("product_category_name", S), ("product_category_name_english", S),
     ]),
     "delivery_records": FEED_SCHEMA,
+    "record_arrivals": _schema([
+        ("arrival_id", L), ("arrived_at", TS), ("order_id", S), ("order_purchase_timestamp", S), ("is_long_delivery", I),
+    ]),
     "scoring_requests": _schema([f for f in [(x.name, x.dataType) for x in FEED_SCHEMA]
                                  if f[0] not in ("delivery_time_days", "is_long_delivery")]),
     "model_versions": _schema([
