@@ -4,9 +4,8 @@ refit, importance, registry and scoring.
 Training rows are the accumulated table after the last feed batch (latest
 arrival of each order, cleaned), restricted to labels 0 and 1.  They are
 written once per job to the shared checkpoint folder, so the many passes of
-fitting read a short lineage.  Models are saved as one MLlib
-``PipelineModel`` holding the fitted feature transform and the classifier,
-so a saved model scores raw rows on its own.
+fitting read a short lineage.  A registered version holds its feature transform and
+classifier as one SQL expression over the raw columns.
 """
 
 from __future__ import annotations
@@ -23,11 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slowship import settings
-from slowship.ml.features import fit_feature_layout, nonzero_slots
+from slowship.ml.features import feature_target_split, fit_feature_layout, nonzero_slots
 from slowship.ml.models import (
     PREDICTION, Candidate, class_weights, confusion_metrics, default_grid, fit_candidate,
     with_label_and_weight,
 )
+from slowship.ml.scoring import prediction_sql
 from slowship.ml.validation import cross_validate, fold_uses, index_training_rows
 from slowship.operators.accumulate import batch_number
 from slowship.operators.ordering import time_sort
@@ -161,31 +161,30 @@ REGISTRY_SCHEMA = T.StructType([
     T.StructField("training_metrics", T.StructType([
         T.StructField(m, T.DoubleType()) for m in ("accuracy", "precision", "recall", "f1")])),
     T.StructField("rows", T.LongType()), T.StructField("feature_count", T.IntegerType()),
-    T.StructField("created_at", T.TimestampNTZType()), T.StructField("model_path", T.StringType()),
+    T.StructField("created_at", T.TimestampNTZType()), T.StructField("prediction_sql", T.StringType()),
     T.StructField("drop_columns", T.ArrayType(T.StringType())),
 ])
 
 
 def refit_and_register(spark: SparkSession, train: DataFrame, cv: DataFrame, registry_dir: str,
                        version: str, batch_id: str) -> dict:
-    """Refit the grid winner on all training rows, save it with its
-    transform, and register it as ``version`` (replacing an earlier record
+    """Refit the grid winner on all training rows and register it, with its
+    feature transform, as ``version`` (replacing an earlier record
     of the same version).  Returns the training record."""
     cand, val_f1 = _winner(cv)
     val = cv.where("is_best").first()
-    layout, model, enc = fit_on_all(train, cand)
+    layout, model, enc = fit_on_all(feature_target_split(train), cand)
     train_m = confusion_metrics(model.transform(enc)).first()
     shares = {r[TARGET]: r["rows"] for r in class_weights(train).collect()}
     n = sum(shares.values())
-    model_path = os.path.join(registry_dir, "models", version)
-    full_model(layout, model).write().overwrite().save(model_path)
+    predict = prediction_sql(layout, model)
     enc.unpersist()
     history_append(importance_table(spark, model, layout.feature_names).drop("is_top10").withColumn("batch_id", F.lit(batch_id))
                    .withColumn("version", F.lit(version)), os.path.join(registry_dir, "importance"), key="version")
     entry = (REGISTRY_NAME, version, batch_id, cand.model_type, json.dumps(cand.params, sort_keys=True),
              (val["accuracy"], val["precision"], val["recall"], val["f1"]),
              (train_m["accuracy"], train_m["precision"], train_m["recall"], train_m["f1"]),
-             int(n), len(layout.feature_names), dt.datetime.now().replace(microsecond=0), model_path,
+             int(n), len(layout.feature_names), dt.datetime.now().replace(microsecond=0), predict,
              list(settings.DROP_BEFORE_TRAINING))
     history_append(spark.createDataFrame([entry], REGISTRY_SCHEMA), os.path.join(registry_dir, "entries"),
                    key="version")
@@ -194,7 +193,7 @@ def refit_and_register(spark: SparkSession, train: DataFrame, cv: DataFrame, reg
             "share_0": shares.get(0, 0) / n if n else 0.0, "share_1": shares.get(1, 0) / n if n else 0.0,
             "accuracy": train_m["accuracy"], "precision": train_m["precision"],
             "recall": train_m["recall"], "f1": train_m["f1"], "validation_f1": val_f1,
-            "model": model, "layout": layout, "model_path": model_path}
+            "model": model, "layout": layout, "prediction_sql": predict}
 
 
 IMPORTANCE_SCHEMA = T.StructType([
@@ -276,31 +275,28 @@ def champion_entry(spark: SparkSession, root: str):
     return entries.where(F.col("version") == champ["champion_version"]).first()
 
 
-def score_orders(spark: SparkSession, scoring: DataFrame, model_path: str, out_dir: str) -> DataFrame:
-    """Score every input row with the saved pipeline: all input columns plus
-    ``predict``.  Scoring applies no cleaning; the pipeline fills and encodes.
-    Fails if a feature column is missing."""
+def score_orders(spark: SparkSession, scoring: DataFrame, prediction: str, out_dir: str) -> DataFrame:
+    """Score every input row with a registered model's ``prediction`` expression: all
+    input columns plus ``predict``.  Scoring applies no cleaning; the expression fills
+    and encodes.  Fails if a feature column is missing."""
     missing = [c for c in settings.MODEL_NUMERIC_FEATURES + settings.MODEL_CATEGORICAL_FEATURES if c not in scoring.columns]
     if missing:
         raise ValueError(f"scoring input lacks feature columns: {missing}")
-    model = PipelineModel.load(model_path)
     started = time.time()
-    scored = model.transform(scoring).select(*[F.col(f"`{c}`") for c in scoring.columns],
-                                             F.col(PREDICTION).cast("int").alias("predict"))
+    scored = scoring.select(*[F.col(f"`{c}`") for c in scoring.columns], F.expr(prediction).alias("predict"))
     scored.write.parquet(os.path.join(out_dir, "predictions"))
     out = spark.read.schema(scored.schema).parquet(os.path.join(out_dir, "predictions"))
-    log = spark.createDataFrame([(out.count(), time.time() - started, model_path)],
-                                "rows_scored bigint, seconds double, model_path string")
+    log = spark.createDataFrame([(out.count(), time.time() - started)], "rows_scored bigint, seconds double")
     log.write.json(os.path.join(out_dir, "scoring_log"))
     return out
 
 
-def champion_path(spark: SparkSession, root: str) -> str:
-    """Where the registry's champion is saved; an error if there is none."""
+def champion_prediction(spark: SparkSession, root: str) -> str:
+    """The prediction expression of the registry's champion; an error if there is none."""
     champ = champion_entry(spark, root)
     if champ is None:
         raise RuntimeError("no champion model in the registry: run a training job first")
-    return champ["model_path"]
+    return champ["prediction_sql"]
 
 
 def score_with_champion(spark: SparkSession, root: str, scoring: DataFrame) -> DataFrame:
@@ -308,7 +304,7 @@ def score_with_champion(spark: SparkSession, root: str, scoring: DataFrame) -> D
 
     Updates, retraining and refits all register their versions in the same
     registry, so the best of them scores."""
-    return score_orders(spark, scoring, champion_path(spark, root), run_dir(spark, "scoring"))
+    return score_orders(spark, scoring, champion_prediction(spark, root), run_dir(spark, "scoring"))
 
 
 def score_csv_with_champion(spark: SparkSession, root: str, csv_path: str) -> DataFrame:

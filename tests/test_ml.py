@@ -158,20 +158,27 @@ def test_tree_job_laws(spark, sf0001):
         assert seen.setdefault(key, pred[r["order_id"]]) == pred[r["order_id"]]
 
 
-def test_scoring_laws(spark, sf0001):
+@pytest.mark.parametrize("cand", [
+    Candidate(0, "logistic_regression", {"C": 0.5, "class_weight": "balanced", "max_iter": 100}),
+    Candidate(0, "decision_tree", {"class_weight": "balanced", "max_depth": 8, "min_samples_leaf": 5, "min_samples_split": 2})])
+def test_scoring_laws(spark, sf0001, cand):
+    from slowship.ml.scoring import prediction_sql
     from slowship.plans import modeling
-    train = modeling.training_rows(spark, sf0001)
-    cand = Candidate(0, "logistic_regression", {"C": 0.5, "class_weight": "balanced", "max_iter": 100})
-    layout, model, enc = modeling.fit_on_all(train, cand)
-    path = os.path.join(run_dir(spark, "test-score"), "model")
-    modeling.full_model(layout, model).save(path)
-    scoring = modeling.read_table(spark, sf0001, "scoring_requests")
-    out = modeling.score_orders(spark, scoring, path, run_dir(spark, "test-score-out"))
-    assert out.count() == scoring.count()
+    layout, model, enc = modeling.fit_on_all(modeling.training_rows(spark, sf0001), cand)
+    predict = prediction_sql(layout, model)
+    scoring = modeling.read_table(spark, sf0001, "scoring_requests").withColumn("note.1", F.lit("kept"))
+    out = modeling.score_orders(spark, scoring, predict, run_dir(spark, "test-score-out"))
     assert out.columns == scoring.columns + ["predict"]
-    assert out.where(F.col("predict").isNull() | ~F.col("predict").isin(0, 1)).count() == 0
+    expected = {r["order_id"]: int(r["prediction"]) for r in model.transform(layout.transform(scoring.drop("note.1"))).collect()}
+    assert {r["order_id"]: r["predict"] for r in out.collect()} == expected and set(expected.values()) == {0, 1}
     with pytest.raises(ValueError):
-        modeling.score_orders(spark, scoring.drop("price_sum"), path, run_dir(spark, "test-score-bad"))
+        modeling.score_orders(spark, scoring.drop("price_sum"), predict, run_dir(spark, "test-score-bad"))
+
+
+def test_scoring_without_a_champion_is_an_error(spark, sf0001, tmp_path):
+    from slowship.plans import modeling
+    with pytest.raises(RuntimeError):
+        modeling.score_with_champion(spark, str(tmp_path), modeling.read_table(spark, sf0001, "scoring_requests"))
 
 
 def test_importance_table_ranks(spark):
