@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slowship.operators.ordering import top_k
-from slowship.operators.quantiles import exact_quantiles
+from slowship.session import run_dir
 
 
 def unpivot(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (),
@@ -61,32 +61,48 @@ def top_segments(df: DataFrame, dims: Sequence[str], target: str, min_rows: int,
     return ranked.select("dimension", "value", "slow_rate", "rows", F.col("rank").cast("int"))
 
 
-def _col_stats(long: DataFrame) -> DataFrame:
-    return long.where(F.col("value").isNotNull()).groupBy("column_name").agg(
-        F.count("value").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"),
-        F.stddev_samp("value").alias("sd"))
+def value_counts(df: DataFrame, cols: Sequence[str], by: str) -> DataFrame:
+    """Rows per (column_name, ``by``, value) over the non-null, non-NaN values of ``cols``.
 
+    Histograms, densities and box statistics all follow exactly from this much
+    smaller table, so it is written once to the shared folder and read back."""
+    long = unpivot(df, cols, keep=[by]).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    path = run_dir(df.sparkSession, "value_counts")
+    long.groupBy("column_name", by, "value").agg(F.count("*").alias("n")).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
-def histograms(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
-    """Equal-width histograms over each column's non-null min..max.
+
+def _col_stats(counted: DataFrame) -> DataFrame:
+    """One row per column: n, lo, hi and the sample standard deviation sd."""
+    ends = counted.groupBy("column_name").agg(F.sum("n").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"),
+                                              (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"))
+    off = F.col("value") - F.col("mean")
+    squares = counted.select("column_name", "value", F.col("n").alias("k")).join(F.broadcast(ends), "column_name").groupBy("column_name").agg(
+        F.sum(off * off * F.col("k")).alias("squares"))
+    return ends.join(squares, "column_name").select(
+        "column_name", "n", "lo", "hi", F.when((F.col("n") > 1) & (F.col("lo") < F.col("hi")), F.sqrt(F.col("squares") / F.nullif(F.col("n") - 1, F.lit(0))))
+        .otherwise(0.0).alias("sd"))
+
+
+def histograms(counted: DataFrame, bins: int = 30) -> DataFrame:
+    """Equal-width histograms over each column's min..max, from ``value_counts``.
 
     Bin k of ``bins`` covers ``[lo + (k-1) w, lo + k w)``, the last bin also
     holding the maximum; a value on an inner edge goes to the upper bin.  A
     constant column uses ``[v - 0.5, v + 0.5]``.  Empty bins are kept.
     """
-    long = unpivot(df, cols).where(F.col("value").isNotNull())
-    stats = _col_stats(long)
+    ends = counted.groupBy("column_name").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     lo = F.when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo"))
     hi = F.when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi"))
-    edges = stats.select("column_name", lo.alias("b_lo"), ((hi - lo) / bins).alias("b_w"))
+    edges = ends.select("column_name", lo.alias("b_lo"), ((hi - lo) / bins).alias("b_w"))
     # One row per column: a proven size, broadcast.
-    joined = long.join(F.broadcast(edges), "column_name")
+    joined = counted.join(F.broadcast(edges), "column_name")
     v, b_lo, b_w = F.col("value"), F.col("b_lo"), F.col("b_w")
     # Bin by comparing with the same edge expressions the output reports.
     bin_no = F.lit(1)
     for j in range(1, bins):
         bin_no = bin_no + F.when(v >= b_lo + F.lit(j) * b_w, 1).otherwise(0)
-    counts = joined.groupBy("column_name", bin_no.alias("bin")).agg(F.count("*").alias("count"))
+    counts = joined.groupBy("column_name", bin_no.alias("bin")).agg(F.sum("n").alias("count"))
     grid = edges.select("column_name", "b_lo", "b_w",
                         F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return (grid.join(counts, ["column_name", "bin"], "left")
@@ -96,28 +112,39 @@ def histograms(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
                     F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")))
 
 
-def kernel_densities(df: DataFrame, cols: Sequence[str], points: int = 200,
-                     bins: int = 30) -> DataFrame:
+def _kernel_partials(points: int):
+    """Per partition and column: the sum over values of n exp(-z^2 / 2) at each grid point."""
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+        sums = {}
+        for pdf in batches:
+            for (column, lo, hi, h), rows in pdf.groupby(["column_name", "lo", "hi", "h"]):
+                x = lo + np.arange(points) * (hi - lo) / (points - 1)
+                for part in np.array_split(rows[["value", "n"]].to_numpy(float), len(rows) // 4096 + 1):
+                    terms = part[:, 1] @ np.exp(-((x - part[:, :1]) / h) ** 2 / 2)
+                    sums[column] = sums.get(column, 0) + terms
+        for column, terms in sums.items():
+            yield pd.DataFrame({"column_name": column, "point": np.arange(1, points + 1), "k": terms})
+    return run
+
+
+def kernel_densities(counted: DataFrame, points: int = 200, bins: int = 30) -> DataFrame:
     """Gaussian kernel density of each column on ``points`` grid points from
-    min to max; bandwidth ``s n^(-1/5)`` (Scott's rule with the sample
-    standard deviation).  ``scaled_count`` rescales the density to a
+    min to max, from ``value_counts``; bandwidth ``s n^(-1/5)`` (Scott's rule with the
+    sample standard deviation).  ``scaled_count`` rescales the density to a
     ``bins``-bin histogram of the same data.  Columns with under two values
     or zero spread give no rows.
 
-    Every value contributes to every grid point: each row expands to
-    ``points`` terms that are summed by a partial aggregate per task, so the
-    work is linear in the rows and the shuffle holds ``points`` sums per
-    column and task.
+    Each task adds the terms of its distinct values up with NumPy, so the shuffle
+    holds ``points`` sums per column and task.
     """
-    long = unpivot(df, cols).where(F.col("value").isNotNull())
-    stats = (_col_stats(long).where((F.col("n") >= 2) & (F.col("sd") > 0))
+    stats = (_col_stats(counted).where((F.col("n") >= 2) & (F.col("sd") > 0))
              .withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))))
-    joined = long.join(F.broadcast(stats.select("column_name", "lo", "hi", "h")), "column_name")
-    point = F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")
-    expanded = joined.select("column_name", "value", "lo", "hi", "h", point)
-    x = F.col("lo") + (F.col("point") - 1) * (F.col("hi") - F.col("lo")) / (points - 1)
-    z = (x - F.col("value")) / F.col("h")
-    sums = expanded.groupBy("column_name", "point").agg(F.sum(F.exp(-z * z / 2)).alias("_k"))
+    joined = counted.join(F.broadcast(stats.select("column_name", "lo", "hi", "h")), "column_name")
+    sums = (joined.select("column_name", "value", "n", "lo", "hi", "h")
+            .mapInPandas(_kernel_partials(points), "column_name string, point int, k double")
+            .groupBy("column_name", "point").agg(F.sum("k").alias("_k")))
     norm = math.sqrt(2 * math.pi)
     out = sums.join(F.broadcast(stats), "column_name")
     x_out = F.col("lo") + (F.col("point") - 1) * (F.col("hi") - F.col("lo")) / (points - 1)
@@ -127,27 +154,27 @@ def kernel_densities(df: DataFrame, cols: Sequence[str], points: int = 200,
                       (density * F.col("n") * (F.col("hi") - F.col("lo")) / bins).alias("scaled_count"))
 
 
-def box_stats(df: DataFrame, cols: Sequence[str], by: str) -> DataFrame:
-    """Box-plot statistics per column and class of ``by``: exact quartiles,
-    whiskers at the furthest values within 1.5 IQR, and the outlier count."""
-    long = unpivot(df.where(F.col(by).isNotNull()), cols, keep=[by]).where(F.col("value").isNotNull())
-    q = exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=["column_name", by],
-                        names=["q1", "median", "q3"])
-    q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    # One row per (column, class): small, so AQE broadcasts it at run time.
-    fences = q.select("column_name", by, (F.col("q1") - 1.5 * F.col("iqr")).alias("_lf"),
-                      (F.col("q3") + 1.5 * F.col("iqr")).alias("_hf"))
+def box_stats(counted: DataFrame, by: str) -> DataFrame:
+    """Box-plot statistics per column and class of ``by``, from ``value_counts``: exact
+    quartiles, whiskers at the furthest values within 1.5 IQR, and the outlier count.
+
+    Meant for columns like prices, whose distinct values are few beside their rows.
+    """
+    rows = counted.where(F.col(by).isNotNull())
+    q = rows.groupBy("column_name", by).agg(F.sum("n").alias("total"), F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n")).alias("q"))
+    iqr = F.col("q")[2] - F.col("q")[0]
     v = F.col("value")
-    whiskers = (long.join(fences, ["column_name", by])
-                .groupBy("column_name", by).agg(
-                    F.min(F.when(v >= F.col("_lf"), v)).alias("whisker_low"),
-                    F.max(F.when(v <= F.col("_hf"), v)).alias("whisker_high")))
-    wl = whiskers.select("column_name", by, "whisker_low", "whisker_high")
-    outl = (long.join(wl, ["column_name", by]).groupBy("column_name", by)
-            .agg(F.count_if((v < F.col("whisker_low")) | (v > F.col("whisker_high"))).alias("outliers")))
-    return (q.join(wl, ["column_name", by]).join(outl, ["column_name", by])
-            .select("column_name", by, F.col("n").cast("long"), "q1", "median", "q3",
-                    "whisker_low", "whisker_high", F.col("outliers").cast("long")))
+    # One row per (column, class): a proven size, broadcast.
+    fences = rows.join(F.broadcast(q), ["column_name", by]).groupBy("column_name", by).agg(
+        F.first("total").alias("total"), F.first("q").alias("q"),
+        F.min(F.when(v >= F.col("q")[0] - 1.5 * iqr, v)).alias("whisker_low"),
+        F.max(F.when(v <= F.col("q")[2] + 1.5 * iqr, v)).alias("whisker_high"))
+    out = (v < F.col("whisker_low")) | (v > F.col("whisker_high"))
+    return rows.join(F.broadcast(fences), ["column_name", by]).groupBy("column_name", by).agg(
+        F.first("total").cast("long").alias("n"), F.first("q").alias("q"), F.first("whisker_low").alias("whisker_low"),
+        F.first("whisker_high").alias("whisker_high"), F.sum(F.when(out, F.col("n")).otherwise(0)).cast("long").alias("outliers")).select(
+        "column_name", by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
+        "whisker_low", "whisker_high", "outliers")
 
 
 def _gram_partials(k: int):

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slowship import settings
-from slowship.functions.scalar import parse_feed_time
 from slowship.operators import explore
-from slowship.plans.feed import read_feed
+from slowship.plans.feed import parsed_view, read_feed
 
 TIME = settings.TIME_COLUMN
 TARGET = settings.TARGET_COLUMN
@@ -25,8 +24,8 @@ SEGMENT_DIMENSIONS = ["customer_state", "seller_state", "product_category_name_e
 
 
 def dataset(spark: SparkSession, root: str) -> DataFrame:
-    """The delivery feed with its purchase time parsed."""
-    return read_feed(spark, root).withColumn(TIME, parse_feed_time(TIME))
+    """The delivery feed as the checks see it: time parsed, NaN missing."""
+    return parsed_view(read_feed(spark, root))
 
 
 def monthly_order_counts(df: DataFrame) -> DataFrame:
@@ -42,16 +41,22 @@ def top_slow_segments(df: DataFrame, min_rows: int = settings.MIN_SEGMENT_ROWS,
     return explore.top_segments(df, SEGMENT_DIMENSIONS, TARGET, min_rows, k)
 
 
-def numeric_histograms(df: DataFrame) -> DataFrame:
-    return explore.histograms(df, HIST_COLUMNS, settings.HISTOGRAM_BINS)
+def counted(df: DataFrame) -> DataFrame:
+    """Rows per value of the plotted columns and label."""
+    return explore.value_counts(df, HIST_COLUMNS, TARGET)
 
 
-def numeric_densities(df: DataFrame) -> DataFrame:
-    return explore.kernel_densities(df, HIST_COLUMNS, settings.DENSITY_POINTS, settings.HISTOGRAM_BINS)
+def numeric_histograms(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    return explore.histograms(counts or counted(df), settings.HISTOGRAM_BINS)
 
 
-def box_stats_by_label(df: DataFrame) -> DataFrame:
-    return explore.box_stats(df, BOX_COLUMNS, TARGET)
+def numeric_densities(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    return explore.kernel_densities(counts or counted(df), settings.DENSITY_POINTS, settings.HISTOGRAM_BINS)
+
+
+def box_stats_by_label(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    counts = counts or counted(df)
+    return explore.box_stats(counts.where(F.col("column_name").isin(BOX_COLUMNS)), TARGET)
 
 
 def numeric_correlations(df: DataFrame) -> DataFrame:
@@ -80,6 +85,7 @@ def _long(section: str, df: DataFrame, item_cols: list[str], metrics: list[str])
 
 def exploration_report(df: DataFrame) -> DataFrame:
     """All sections of the report as one long table (section, item, metric, value)."""
+    counts = counted(df)
     parts = [
         _long("monthly_order_counts", monthly_order_counts(df), ["month"], ["orders"]),
         _long("label_counts", label_counts(df), [TARGET], ["rows", "share"]),
@@ -87,11 +93,11 @@ def exploration_report(df: DataFrame) -> DataFrame:
               ["slow_rate", "rows"]),
         _long("top_slow_segments", top_slow_segments(df), ["dimension", "value"],
               ["slow_rate", "rows", "rank"]),
-        _long("numeric_histograms", numeric_histograms(df), ["column_name", "bin"],
+        _long("numeric_histograms", numeric_histograms(df, counts), ["column_name", "bin"],
               ["lower", "upper", "count"]),
-        _long("numeric_densities", numeric_densities(df), ["column_name", "point"],
+        _long("numeric_densities", numeric_densities(df, counts), ["column_name", "point"],
               ["x", "density", "scaled_count"]),
-        _long("box_stats_by_label", box_stats_by_label(df), ["column_name", TARGET],
+        _long("box_stats_by_label", box_stats_by_label(df, counts), ["column_name", TARGET],
               ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"]),
         _long("numeric_correlations", numeric_correlations(df), ["column_a", "column_b"],
               ["correlation"]),
