@@ -104,6 +104,7 @@ def _scan(rows: DataFrame, windows: list, last: bool) -> DataFrame:
                 "row": batch["row"], "text": pa.nulls(batch.num_rows, pa.string()) if last else batch["text"],
                 "n_words": pa.array(np.concatenate(n_words or [np.zeros(0, np.int64)])),
                 "places": pa.array(places, pa.list_(pa.int64())), "items": pa.array(items, pa.list_(pa.string()))})
+            pa.default_memory_pool().release_unused()  # the worker lives on after this task
 
     row = rows.schema["row"].dataType.simpleString()
     return rows.mapInArrow(scanned, f"row {row}, text string, n_words long, places array<bigint>, items array<string>")

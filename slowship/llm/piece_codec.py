@@ -30,10 +30,10 @@ from slowship.sources.tables import table_path
 MARK = "▁"
 _UNKNOWN_SCORE = -1e10
 _START, _UNKNOWN = -1, -2
-_PIECE_BYTES = 1 << 24
+_PIECE_BYTES = 1 << 23
 #: Documents that are handed on at a time.
-BATCH_ROWS = 5000
-_MOST_PAIRS = 2_000_000
+BATCH_ROWS = 2500
+_MOST_PAIRS = 300_000
 _SPACE = ord(" ")
 
 
@@ -49,7 +49,7 @@ class PieceTable:
             for char in piece:
                 node = node.setdefault(char, {})
             node[""] = found
-        self.apart: dict[tuple[int, int], bool] = {}
+        self.apart: dict[int, bool] = {}
 
     def merged(self, text: str) -> list[str]:
         """Pieces of ``text`` after merging its characters, the best-scored pair first."""
@@ -65,12 +65,13 @@ class PieceTable:
         """Whether the piece ``second`` can come right after ``first``."""
         if not self.merges or first < 0:
             return True
-        known = self.apart.get((first, second))
+        key = first << 32 | second
+        known = self.apart.get(key)
         if known is None:
             if len(self.apart) >= _MOST_PAIRS:
                 self.apart.clear()
             pair = [self.text[first], self.text[second]]
-            known = self.apart[first, second] = self.merged("".join(pair)) == pair
+            known = self.apart[key] = self.merged("".join(pair)) == pair
         return known
 
     def encode_sorted(self, words: list[str]) -> Iterator[list[int]]:
@@ -203,6 +204,7 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
                 yield pa.record_batch({
                     "doc_id": rows["doc_id"], "n_tokens": pc.list_value_length(ids).cast(pa.int64()),
                     "ids": ids.cast(pa.list_(pa.int32())), "decoded": codec.decode(ids)})
+            pa.default_memory_pool().release_unused()  # the worker lives on after this task
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(coded, f"doc_id {kind}, n_tokens long, ids array<int>, decoded string")

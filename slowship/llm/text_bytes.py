@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are worked on at a time; a longer text is a piece of its own.
-PIECE_BYTES = 1 << 22
+PIECE_BYTES = 1 << 20
 #: Translation of A-Z to lower case.
 LOWER = bytes.maketrans(ascii_uppercase.encode(), ascii_lowercase.encode())
 #: Bytes of words: ASCII letters and digits, and all beyond ASCII.
