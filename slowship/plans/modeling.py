@@ -252,18 +252,11 @@ def importance_table(spark: SparkSession, model, names: list[str], k: int = sett
 
 
 def feature_importance_job(spark: SparkSession, root: str) -> DataFrame:
-    """Importance of every slot of the refitted winner; the full table is
-    written beside the model."""
-    train = training_rows(spark, root)
-    cv = cross_validate(index_training_rows(train), default_grid())
-    cand, _ = _winner(cv)
-    layout, model, enc = fit_on_all(train, cand)
-    enc.unpersist()
-    table = importance_table(spark, model, layout.feature_names)
-    out_dir = run_dir(spark, "importance")
-    full_model(layout, model).save(os.path.join(out_dir, "model"))
-    table.write.parquet(os.path.join(out_dir, "feature_importance"))
-    return table
+    """Importance of every slot of the refitted winner, as saved with its version."""
+    refit_best_model_job(spark, root)
+    latest = registry_entries(spark, root).agg(F.max_by("version", "created_at")).first()[0]
+    return version_importance(spark, registry_dir(spark, root)).where(F.col("version") == latest).select(
+        "feature_name", "importance", "rank", (F.col("rank") <= settings.TOP_FEATURES).alias("is_top10"))
 
 
 def champion_entry(spark: SparkSession, root: str):
