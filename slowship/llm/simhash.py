@@ -139,7 +139,8 @@ def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: i
     found = written(near_duplicates(docs, size, max_bits).groupBy("doc_id").agg(
         F.min("component_id").alias("component_id"), F.count("*").alias("copies")), "near-duplicates")
     extra = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    kept = docs.join(extra, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    # The list of extra documents grows with the corpus, so it is never broadcast: one plan for every size.
+    kept = docs.join(extra.hint("merge"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
     if found.where(F.col("doc_id").isNotNull() & (F.col("copies") > 1)).isEmpty():
         return kept
     return kept.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"]).unionByName(kept.where(F.col("doc_id").isNull()))
