@@ -4,10 +4,11 @@ A small network predicts every word from the words on both sides of it.  The sum
 the log-probabilities scores a document: running text scores high for its
 length, junk low.
 
-Words are counted by hash over the whole corpus.  The most frequent hashes get an
-id of their own, the others share some.  Training runs in rounds: each task
-trains on its own documents from the same weights, and the tasks' weights are
-averaged.
+Every word of the corpus is counted.  The most frequent words get an id of their
+own, the others share some.  The network predicts the id, and the word's share of the
+counts under its id does the rest: log P(id | context) + log P(word | id).
+Training runs in rounds: each task trains on its own documents from the same
+weights, and the tasks' weights are averaged.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slowship.llm.storage import written
 from slowship.llm.text_bytes import LETTERS, hash_words, pieces, word_bounds
 from slowship.sources.tables import table_path
 
-HASH_BITS = 16
+#: Tasks hold the counts of words above this share of all words, a million words at most; the others' are joined.
+HELD_SHARE = 1e-6
 
 
 class Settings(NamedTuple):
@@ -91,11 +94,52 @@ class Network:
             self.values -= self.settings.rate * parts.values / np.sqrt(squares + 1e-8)
 
 
+class HeldWords:
+    """The frequent words as a hash table, for tasks: ids of all words, and the held words' share of their id."""
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, totals: np.ndarray, settings: Settings):
+        """``words`` are hashes, most frequent first; ``totals`` counts the words under each shared id."""
+        self.words, self.settings = np.append(words, np.uint64(0)), settings
+        bits = max(4, len(words).bit_length() + 1)
+        self.shift, slots = np.uint64(64 - bits), [-1] * (1 << bits)
+        for i, slot in enumerate((words >> self.shift).tolist()):
+            while slots[slot] >= 0:
+                slot = (slot + 1) % len(slots)
+            slots[slot] = i
+        self.slots = np.array(slots, np.int32)
+        self.log_counts = np.append(np.log(counts), 0.0)  # the last is for words that aren't held
+        self.log_counts[:settings.own_ids][:len(words)] = 0
+        # One more than was counted: words that the corpus lacks share the rest.
+        self.log_totals = np.append(np.zeros(settings.own_ids), np.log(totals + 1))
+
+    def find(self, words: np.ndarray) -> np.ndarray:
+        """Place of each word among the held ones, or -1."""
+        slot = (words >> self.shift).astype(np.int64)
+        found = self.slots[slot]
+        other = np.flatnonzero((found >= 0) & (self.words[found] != words))
+        while len(other):
+            slot[other] = (slot[other] + 1) % len(self.slots)
+            found[other] = self.slots[slot[other]]
+            other = other[(found[other] >= 0) & (self.words[found[other]] != words[other])]
+        return found
+
+    def ids(self, words: np.ndarray, found: np.ndarray) -> np.ndarray:
+        shared = self.settings.own_ids + (words >> np.uint64(48)).astype(np.int64) % self.settings.shared_ids
+        return np.where((found >= 0) & (found < self.settings.own_ids), found, shared)
+
+
+class Vocabulary(NamedTuple):
+    """All words of a corpus: ``counts`` has a row (word, n) for each."""
+
+    held: HeldWords
+    counts: DataFrame
+
+
 def _hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For runs of texts, the first bits of all words' hashes, and where each text's words begin."""
+    """For runs of texts, all words' hashes, and where each text's words begin."""
     for data, bounds in pieces(texts):
         start, end = word_bounds(data, bounds, LETTERS)
-        yield (hash_words(data, start, end) >> np.uint64(64 - HASH_BITS)).astype(np.int64), np.searchsorted(start, bounds)
+        yield hash_words(data, start, end), np.searchsorted(start, bounds)
 
 
 def _contexts(words: np.ndarray, first: np.ndarray, side: int, outside: int) -> np.ndarray:
@@ -110,37 +154,42 @@ def _contexts(words: np.ndarray, first: np.ndarray, side: int, outside: int) ->
     return out
 
 
-def word_ids(docs: DataFrame, settings: Settings) -> np.ndarray:
-    """Id of each of the 2^HASH_BITS word hashes, from their counts over all of ``docs``."""
+def word_ids(docs: DataFrame, settings: Settings, held_share: float = HELD_SHARE) -> Vocabulary:
+    """Count all words of ``docs`` and give them ids."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << HASH_BITS, np.int64)
         for batch in batches:
             for words, _ in _hashes(batch["text"]):
-                counts += np.bincount(words, minlength=len(counts))
-        found = np.flatnonzero(counts)
-        yield pa.record_batch({"word": pa.array(found), "n": pa.array(counts[found])})
-
-    # At most one row for each hash comes to the driver.
-    top = (docs.select("text").mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(settings.own_ids).collect())
-    ids = settings.own_ids + np.arange(1 << HASH_BITS) % settings.shared_ids
-    ids[[r.word for r in top]] = np.arange(len(top))
-    return ids
-
-
-def train(docs: DataFrame, ids: np.ndarray, settings: Settings) -> Network:
+                found, n = np.unique(words, return_counts=True)
+                yield pa.record_batch({"word": pa.array(found.view(np.int64)), "n": pa.array(n)})
+
+    counts = written(docs.select("text").mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    under = np.zeros(settings.shared_ids, np.int64)
+    # One row for each shared id.
+    for row in counts.groupBy((F.shiftrightunsigned("word", 48) % settings.shared_ids).alias("id")).agg(F.sum("n").alias("n")).collect():
+        under[row.id] = row.n
+    # At most 1 / held_share rows come to the driver.
+    held = counts.where(F.col("n") >= held_share * int(under.sum())).toArrow()
+    words, n = held["word"].to_numpy().view(np.uint64), held["n"].to_numpy()
+    order = np.lexsort((words, -n))
+    words, n = words[order], n[order]
+    own = slice(settings.own_ids)
+    np.subtract.at(under, (words[own] >> np.uint64(48)).astype(np.int64) % settings.shared_ids, n[own])
+    return Vocabulary(HeldWords(words, n, under, settings), counts)
+
+
+def train(docs: DataFrame, ids: Vocabulary, settings: Settings) -> Network:
     """Train on all of ``docs``; the driver holds one set of weights."""
     network = Network(settings)
     for turn in range(settings.rounds):
-        begun = docs.sparkSession.sparkContext.broadcast((ids, network.values))
+        begun = docs.sparkSession.sparkContext.broadcast((ids.held, network.values))
 
         def trained(batches: Iterator[pa.RecordBatch], turn: int = turn, begun=begun) -> Iterator[pa.RecordBatch]:
-            of, values = begun.value
+            held, values = begun.value
             own, total = Network(settings, values.copy()), 0
             squares = np.zeros_like(values)
             for batch in batches:
                 for hashes, first in _hashes(batch["text"]):
-                    words = of[hashes]
+                    words = held.ids(hashes, held.find(hashes))
                     place = np.arange(len(words)) - np.repeat(first[:-1], np.diff(first))
                     some = np.flatnonzero((place + turn) % settings.stride == 0)
                     own.train(_contexts(words, first, settings.side, own.ids)[some], words[some], squares)
@@ -158,32 +207,43 @@ def train(docs: DataFrame, ids: np.ndarray, settings: Settings) -> Network:
     return network
 
 
-def score(docs: DataFrame, ids: np.ndarray, network: Network) -> DataFrame:
+def score(docs: DataFrame, ids: Vocabulary, network: Network) -> DataFrame:
     """(doc_id, n_words, log_likelihood, mean_log_probability) of every row of ``docs``."""
-    shared = docs.sparkSession.sparkContext.broadcast((ids, network.settings, network.values))
+    shared = docs.sparkSession.sparkContext.broadcast((ids.held, network.settings, network.values))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of, settings, values = shared.value
+        held, settings, values = shared.value
         own = Network(settings, values)
         for batch in batches:
             row = 0
             for hashes, first in _hashes(batch["text"]):
-                words = of[hashes]
-                sums = np.append(0, np.cumsum(own.log_probabilities(_contexts(words, first, settings.side, own.ids), words)))
-                total, size = sums[first[1:]] - sums[first[:-1]], np.diff(first)
-                yield pa.record_batch({"doc_id": batch["doc_id"].slice(row, len(size)), "n_words": pa.array(size), "log_likelihood": pa.array(total),
-                                       "mean_log_probability": pa.array(total / np.maximum(size, 1), mask=size == 0)})
+                found = held.find(hashes)
+                words = held.ids(hashes, found)
+                chances = own.log_probabilities(_contexts(words, first, settings.side, own.ids), words)
+                chances += held.log_counts[found] - held.log_totals[words]
+                sums, rare = np.append(0, np.cumsum(chances)), np.flatnonzero(found < 0)
+                size = np.diff(first)
+                yield pa.record_batch({
+                    "doc_id": batch["doc_id"].slice(row, len(size)), "n_words": pa.array(size), "held": pa.array(sums[first[1:]] - sums[first[:-1]]),
+                    "rare": pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, first), pa.int32()), pa.array(hashes[rare].view(np.int64)))})
                 row += len(size)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(scored, f"doc_id {kind}, n_words long, log_likelihood double, mean_log_probability double")
+    rows = written(docs.select("doc_id", "text").mapInArrow(scored, f"doc_id {kind}, n_words long, held double, rare array<long>")
+                   .withColumn("row", F.monotonically_increasing_id()), "held-word-scores")
+    # The counts of rare words are missing so far; a word that the corpus lacks counts once, which adds nothing.
+    rest = (rows.select("row", F.explode("rare").alias("word")).join(ids.counts.hint("merge"), "word")
+            .groupBy("row").agg(F.sum(F.log("n")).alias("rest")))
+    total = F.col("held") + F.coalesce("rest", F.lit(0.0))
+    return rows.drop("rare").join(rest, "row", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"), F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_probability"))
 
 
 def score_documents(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Train on ``docs`` (doc_id, text) and score each of its rows.
 
-    Returns doc_id, n_words, log_likelihood (the sum over all words) and
-    mean_log_probability.  Null and empty texts have no words, a sum of 0 and a null
+    Returns doc_id, n_words, log_likelihood (the sum over all words, each with its
+    own probability) and mean_log_probability.  Null and empty texts have no words, a sum of 0 and a null
     mean.  Repeated rows score alike; other columns are ignored.
     """
     ids = word_ids(docs, settings)

@@ -54,3 +54,14 @@ def test_odd_rows(spark):
     assert all(rows[i].mean_log_probability is None and rows[i].log_likelihood == 0 for i in range(3))
     assert rows[5][1:] == rows[6][1:] and rows[None].n_words == 1
     assert score_documents(docs.limit(0), SMALL).count() == 0
+
+
+def test_words_under_one_id_score_by_their_counts(spark):
+    texts = ["most"] * 20 + ["often"] * 8 + ["seldom"]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)
+    one = SMALL._replace(own_ids=1, shared_ids=1)
+    for held_share in (0, 0.5, 1):  # all counts, one or none held by the tasks
+        ids = word_ids(docs, one, held_share)
+        unseen = spark.createDataFrame([(0, "often", ""), (1, "seldom", ""), (2, "never", "")], SCHEMA)
+        rows = {r.doc_id: r.log_likelihood for r in score(unseen, ids, Network(one)).collect()}
+        assert np.isclose(rows[0] - rows[1], log(8)) and np.isclose(rows[1], rows[2])
