@@ -36,8 +36,8 @@ class Settings(NamedTuple):
     shared_ids: int = 128  # for all others
     side: int = 2  # words on either side
     hidden: int = 32
-    rounds: int = 2
-    stride: int = 16  # a round trains on every so-manieth word of each document, another each round
+    rounds: int = 1  # times that every word is trained on
+    stride: int = 2  # parts of such a round, each with every so-manieth word of each document; weights are averaged after each
     batch: int = 256
     rate: float = 0.1
 
@@ -48,50 +48,60 @@ class Network:
     def __init__(self, settings: Settings, values: np.ndarray | None = None):
         ids, width, hidden = settings.own_ids + settings.shared_ids, 2 * settings.side, settings.hidden
         self.settings, self.ids = settings, ids
-        inner = width * (ids + 1) * hidden  # the last id stands for places outside the text
+        self.inner = width * (ids + 1) * hidden  # the last id stands for places outside the text
         if values is None:
-            values = np.zeros(inner + hidden * ids + ids, np.float32)
-            values[:inner + hidden * ids] = np.random.default_rng(1).normal(0, 0.1, inner + hidden * ids)
+            values = np.zeros(self.inner + hidden * ids + ids, np.float32)
+            values[:-ids] = np.random.default_rng(1).normal(0, 0.1, len(values) - ids)
         self.values = values.astype(np.float32)
-        self.context = self.values[:inner].reshape(width, ids + 1, hidden)
-        self.output = self.values[inner:inner + hidden * ids].reshape(hidden, ids)
-        self.bias = self.values[inner + hidden * ids:]
-
-    def _forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        hidden = self.context[0][around[:, 0]]
-        for place in range(1, around.shape[1]):
-            hidden += self.context[place][around[:, place]]
-        np.tanh(hidden, out=hidden)
-        scores = hidden @ self.output
-        scores += self.bias
-        return hidden, scores, np.exp(scores)
+        self.context, self.output = self._parts(self.values)
+        self.first = np.arange(width) * (ids + 1)  # row of ``context`` where each place begins
+        self.ones = np.ones(ids, np.float32)
+
+    def _parts(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Views of the weights of context words, one row for each place and id, and of the output, whose last row is the bias."""
+        return values[:self.inner].reshape(-1, self.settings.hidden), values[self.inner:].reshape(-1, self.ids)
+
+    def _forward(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        total = self.context.take(rows[:, 0], 0)
+        for place in range(1, rows.shape[1]):
+            total += self.context.take(rows[:, place], 0)
+        hidden = np.ones((len(rows), len(self.output)), np.float32)  # the last column meets the bias
+        np.tanh(total, out=hidden[:, :-1])
+        return hidden, hidden @ self.output
 
     def log_probabilities(self, around: np.ndarray, words: np.ndarray) -> np.ndarray:
-        out = np.empty(len(words))
-        for i in range(0, len(words), 2048):
-            _, scores, weights = self._forward(around[i:i + 2048])
-            out[i:i + 2048] = scores[np.arange(len(scores)), words[i:i + 2048]] - np.log(weights.sum(1))
+        out, rows = np.empty(len(words)), around + self.first
+        for i in range(0, len(words), 256):  # few enough to stay in the processor's cache
+            _, scores = self._forward(rows[i:i + 256])
+            chosen = scores[np.arange(len(scores)), words[i:i + 256]]
+            out[i:i + 256] = chosen - np.log(np.exp(scores, out=scores) @ self.ones)
         return out
 
     def train(self, around: np.ndarray, words: np.ndarray, squares: np.ndarray) -> None:
         """One Adagrad step for each batch; ``squares`` keeps the sums of squared gradients."""
-        step = np.empty_like(self.values)
-        parts = Network(self.settings, step)
+        context_squares, output_squares = self._parts(squares)
+        all_rows, place_of = around + self.first, np.empty(len(self.context), np.int64)
         for i in range(0, len(words), self.settings.batch):
-            near, target = around[i:i + self.settings.batch], words[i:i + self.settings.batch]
-            hidden, _, error = self._forward(near)
-            error /= error.sum(1, keepdims=True)
-            error[np.arange(len(target)), target] -= 1
-            error /= len(target)
-            parts.bias[:] = error.sum(0)
-            np.matmul(hidden.T, error, out=parts.output)
-            back = (error @ self.output.T) * (1 - hidden * hidden)
-            for place in range(near.shape[1]):
-                chosen = np.zeros((len(target), self.ids + 1), np.float32)
-                chosen[np.arange(len(target)), near[:, place]] = 1
-                np.matmul(chosen.T, back, out=parts.context[place])
-            squares += parts.values ** 2
-            self.values -= self.settings.rate * parts.values / np.sqrt(squares + 1e-8)
+            rows, target = all_rows[i:i + self.settings.batch], words[i:i + self.settings.batch]
+            each = np.arange(len(target))
+            hidden, error = self._forward(rows)
+            total = np.exp(error, out=error) @ self.ones
+            error[each, target] -= total
+            scale = 1 / (total * len(target))  # applied to the smaller factor of each product
+            back = (error @ self.output[:-1].T) * (1 - hidden[:, :-1] ** 2) * scale[:, None]
+            # Only the rows of words in this batch have a gradient.
+            used = np.flatnonzero(np.bincount(rows.ravel(), minlength=len(self.context)))
+            place_of[used] = np.arange(len(used))
+            chosen = np.zeros((len(used), len(target)), np.float32)
+            chosen[place_of[rows], each[:, None]] = 1
+            step = chosen @ back
+            sums = context_squares[used] + step * step
+            context_squares[used] = sums
+            self.context[used] -= self.settings.rate * step / np.sqrt(sums + 1e-8)
+            hidden *= scale[:, None]
+            step = hidden.T @ error
+            output_squares += step * step
+            self.output -= self.settings.rate * step / np.sqrt(output_squares + 1e-8)
 
 
 class HeldWords:
@@ -178,9 +188,9 @@ def word_ids(docs: DataFrame, settings: Settings, held_share: float = HELD_SHARE
 
 
 def train(docs: DataFrame, ids: Vocabulary, settings: Settings) -> Network:
-    """Train on all of ``docs``; the driver holds one set of weights."""
+    """Train on every word of ``docs``; the driver holds one set of weights."""
     network = Network(settings)
-    for turn in range(settings.rounds):
+    for turn in range(settings.rounds * settings.stride):
         begun = docs.sparkSession.sparkContext.broadcast((ids.held, network.values))
 
         def trained(batches: Iterator[pa.RecordBatch], turn: int = turn, begun=begun) -> Iterator[pa.RecordBatch]:

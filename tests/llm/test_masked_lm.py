@@ -65,3 +65,9 @@ def test_words_under_one_id_score_by_their_counts(spark):
         unseen = spark.createDataFrame([(0, "often", ""), (1, "seldom", ""), (2, "never", "")], SCHEMA)
         rows = {r.doc_id: r.log_likelihood for r in score(unseen, ids, Network(one)).collect()}
         assert np.isclose(rows[0] - rows[1], log(8)) and np.isclose(rows[1], rows[2])
+
+
+def test_every_place_of_a_text_is_trained_on(spark):
+    text = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(i, text, "") for i in range(4000)], SCHEMA).coalesce(1)
+    assert score_documents(docs).first().mean_log_probability > -0.5
