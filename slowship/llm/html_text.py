@@ -2,9 +2,10 @@
 
 Every block of text passes points to the elements around it: one, one for each
 comma and up to three for its length.  An element's score is discounted by the
-share of its text that is links.  The best element and those of its siblings that
-score like it are the article; menus, adverts and other page furniture inside
-or around it are left out.
+share of its text that is links.  The article is the ``article`` or ``main`` around
+the best element, or else that element itself, with those siblings that score like
+it and the headings, paragraphs, lists and sections beside it that aren't mostly
+links.  Menus, adverts and other page furniture inside or around it are left out.
 """
 
 from __future__ import annotations
@@ -39,6 +40,9 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd"
 LEVELS = 5
 #: Share of the best score that makes a sibling part of the article.
 SIBLING_SHARE = 0.2
+#: Siblings that pass their points on or may be short: their own text decides, if less than this share of it is links.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 hgroup ul ol dl blockquote pre table figure".split())
+MAX_LINKS = 0.25
 _WORDS = re.compile("[a-z]+")
 
 
@@ -163,9 +167,16 @@ def main_text(html: str | None) -> str:
             element.parent.links += element.links
     best = max(page.elements, key=_Element.score)
     least = SIBLING_SHARE * best.score()
+    around = best
+    while around and around.tag not in ("article", "main"):
+        around = around.parent
+    whole = around or best
+    # What stands in the body beside a marked article is the site's, not the article's.
+    beside = frozenset() if around and around.parent.tag in ("body", "html", "") else TEXT_TAGS | ({"section"} & {whole.tag})
     for element in page.elements:
-        element.kept = element is best or bool(element.parent) and (
-            element.parent.kept or element.parent is best.parent and element.score() >= least > 0)
+        element.kept = element is whole or bool(element.parent) and (
+            element.parent.kept or element.parent is whole.parent and least > 0 and (
+                element.score() >= least or element.tag in beside and element.links < MAX_LINKS * element.text))
     article = [text for element, text, _ in blocks if element.kept]
     return "\n\n".join(article or [text for _, text, _ in blocks])
 

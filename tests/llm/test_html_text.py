@@ -19,6 +19,7 @@ def body(article):
 
 
 PARAGRAPHS = "".join(f"<p>{p.replace('&', '&amp;')}</p>" for p in LONG)
+FIRST, REST = PARAGRAPHS[:PARAGRAPHS.index("</p>") + 4], PARAGRAPHS[PARAGRAPHS.index("</p>") + 4:]
 
 
 @pytest.mark.parametrize("article", [
@@ -29,11 +30,20 @@ PARAGRAPHS = "".join(f"<p>{p.replace('&', '&amp;')}</p>" for p in LONG)
     f"<main><section><h2>A title</h2>{PARAGRAPHS[:len(PARAGRAPHS) // 2]}{PARAGRAPHS[len(PARAGRAPHS) // 2:]}</section></main>",
     "<article><h1>A title</h1>" + "".join(f"<p><b>{p.replace('&', '&#38;')}<br>" for p in LONG) + "</article>",
     "<article><h1>A title</h1>" + "".join(f"<div>{p.replace('paid', '<i>pa</i>id')}</div>" for p in LONG) + "</article>",
+    f"<article><h1>A title</h1>{FIRST}<div class=body>{REST}</div></article>",
+    f"<main><h1>A title</h1><article>{FIRST}<div>{REST}</div></article></main>",
+    f"<div><h1>A title</h1>{FIRST}<div class=body>{REST}</div><ul><li><a href='/c'>Other news</a></ul></div>",
 ])
 def test_finds_the_article(article):
     assert main_text(body(article)) == TEXT
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_keeps_a_short_section(tag):
+    page = body(f"<{tag}><section><h1>A title</h1>{PARAGRAPHS * 5}</section><section><p>It ends here.</p></section></{tag}>")
+    assert main_text(page) == "\n\n".join(["A title", *LONG * 5, "It ends here."])
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<nav>a</nav>") == main_text("<!-- never closed <p>x") == ""
     assert main_text("just text &lt;b&gt;\n here") == "just text <b> here"
