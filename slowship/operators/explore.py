@@ -154,14 +154,34 @@ def kernel_densities(counted: DataFrame, points: int = 200, bins: int = 30) -> D
                       (density * F.col("n") * (F.col("hi") - F.col("lo")) / bins).alias("scaled_count"))
 
 
+def _quartiles(counted: DataFrame, by: str) -> DataFrame:
+    """``total`` and the array ``q`` of exact, interpolated quartiles per column and class of ``by``.
+
+    Values are counted up within ranges, one task each, so no task holds all values of a class."""
+    keys = ["column_name", by]
+    path = run_dir(counted.sparkSession, "value_ranges")
+    counted.repartitionByRange(*keys, "value").withColumn("range", F.spark_partition_id()).write.parquet(path)
+    ranges = counted.sparkSession.read.parquet(path)
+    whole = Window.partitionBy(*keys)
+    # One row per range and (column, class) in it: a proven size, broadcast.
+    sizes = ranges.groupBy(*keys, "range").agg(F.sum("n").alias("size")).select(
+        *keys, "range", F.sum("size").over(whole).alias("total"),
+        (F.sum("size").over(whole.orderBy("range")) - F.col("size")).alias("before"))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy(*keys, "range").orderBy("value"))
+    ranked = ranges.join(F.broadcast(sizes), [*keys, "range"]).select(*keys, "value", "total", upto.alias("upto"))
+    places = [F.lit(p) * (F.col("total") - 1) for p in (0.25, 0.5, 0.75)]
+    found = ranked.groupBy(*keys, "total").agg(*[
+        F.min(F.when(F.col("upto") > side(place), F.col("value"))).alias(f"{name}{i}")
+        for i, place in enumerate(places) for name, side in (("low", F.floor), ("high", F.ceil))])
+    return found.select(*keys, "total", F.array(*[
+        F.col(f"low{i}") + (place - F.floor(place)) * (F.col(f"high{i}") - F.col(f"low{i}")) for i, place in enumerate(places)]).alias("q"))
+
+
 def box_stats(counted: DataFrame, by: str) -> DataFrame:
     """Box-plot statistics per column and class of ``by``, from ``value_counts``: exact
-    quartiles, whiskers at the furthest values within 1.5 IQR, and the outlier count.
-
-    Meant for columns like prices, whose distinct values are few beside their rows.
-    """
+    quartiles, whiskers at the furthest values within 1.5 IQR, and the outlier count."""
     rows = counted.where(F.col(by).isNotNull())
-    q = rows.groupBy("column_name", by).agg(F.sum("n").alias("total"), F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n")).alias("q"))
+    q = _quartiles(rows, by)
     iqr = F.col("q")[2] - F.col("q")[0]
     v = F.col("value")
     # One row per (column, class): a proven size, broadcast.

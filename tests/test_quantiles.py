@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from slowship.operators.explore import box_stats, value_counts
 from slowship.operators.quantiles import exact_quantiles
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
@@ -49,3 +50,20 @@ def test_whole_table_and_nulls(spark):
 def test_empty_input_gives_no_rows(spark):
     df = spark.createDataFrame([(1, None)], "g int, x double").where(F.col("g") > 5)
     assert exact_quantiles(df, "x", [0.5]).count() == 0
+
+
+def test_box_quartiles_over_several_ranges(spark):
+    rng = np.random.default_rng(5)
+    groups = {0: rng.normal(size=5000), 1: rng.integers(0, 4, 3000), 2: np.array([1.0, 2.0]), 3: np.array([5.0])}
+    df = spark.createDataFrame([(g, float(x)) for g, xs in groups.items() for x in xs], "g int, x double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = box_stats(value_counts(df, ["x"], "g"), "g")
+        rows = {r.g: r for r in found.collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for g, xs in groups.items():
+        assert rows[g].n == len(xs)
+        assert [rows[g].q1, rows[g].median, rows[g].q3] == pytest.approx(list(np.quantile(xs, [0.25, 0.5, 0.75])), rel=1e-12)
+    # That aggregate would hold all distinct values of a class in one task.
+    assert "percentile(" not in found._jdf.queryExecution().optimizedPlan().toString()
