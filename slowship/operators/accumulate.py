@@ -52,6 +52,21 @@ def upsert_latest(rows: DataFrame, key: str, cols: Sequence[str], batch_col: str
                          F.col(f"_w.{batch_col}").alias(batch_col)).select(*cols, batch_col)
 
 
+def arrival_spans(rows: DataFrame, key: str, cols: Sequence[str], batch_col: str = "batch_id",
+                  position: str = "position") -> DataFrame:
+    """The last arrival of each ``key`` in each batch, with its ``batch_no`` and the
+    batch number ``replaced_in``, where the key arrives next (null for the latest)."""
+    values = F.struct(*[F.col(c) for c in cols if c != key], batch_col)
+    last = rows.withColumn("batch_no", batch_number(batch_col)).groupBy(key, "batch_no").agg(F.max_by(values, position).alias("_v"))
+    following = F.lead("batch_no").over(Window.partitionBy(key).orderBy("batch_no"))
+    return last.withColumn("replaced_in", following).select(key, "_v.*", "batch_no", "replaced_in").select(*cols, batch_col, "batch_no", "replaced_in")
+
+
+def as_of(spans: DataFrame, batch: int) -> DataFrame:
+    """The accumulated table after ``batch``: a filter on ``arrival_spans``, so many states come from one table."""
+    return spans.where((F.col("batch_no") <= batch) & (F.col("replaced_in").isNull() | (F.col("replaced_in") > batch))).drop("batch_no", "replaced_in")
+
+
 def exclusive_running_sums(df: DataFrame, order_col: str, cols: Sequence[str],
                            block: int = 4096) -> DataFrame:
     """Add ``<c>__before``: the sum of ``c`` over rows with a smaller

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from slowship import settings
 from slowship.functions.scalar import parse_feed_time
-from slowship.operators.accumulate import batch_number, upsert_latest
+from slowship.operators.accumulate import batch_number
 from slowship.operators.ordering import assign_batches
 from slowship.plans.feed import CleanedFeed, clean_feed, feed_batches, parsed_view, read_feed, write_batches
 from slowship.plans.feed_sql import PARSE_TIME, ACCUMULATE_LATEST_ORDERS_SQL, ASSIGN_BATCHES_SQL
 from slowship.plans.modeling import training_rows
 from slowship.plans.order_dataset import delivery_durations
-from slowship.session import run_dir
+from slowship.session import run_dir, state_dir
+from slowship.sources.accumulated import AccumulatedTable
 from slowship.sources.tables import read_table
 
 COLS = settings.FEED_COLUMNS
@@ -125,12 +126,13 @@ SELECT printf('batch_%04d', b.number) AS batch_id, count(*) AS rows, any_value(p
 # ------------------------------------------------------------ training gate
 
 
-def gate_batches(batches: DataFrame, folder: str) -> DataFrame:
+def gate_batches(batches: DataFrame, folder: str, state: str) -> DataFrame:
     """Set rows without a readable time or with an unknown label aside, judge what is left of
     each batch, and accumulate the acceptable batches.
 
-    Writes below ``folder``: quarantined rows with their reasons, and the accumulated
-    table of cleaned rows (latest arrival of each order).
+    Quarantined rows with their reasons and the accumulated table of cleaned rows last
+    below ``state``; both hold what the latest run found in each batch, so a batch
+    that is rejected now leaves the table.  ``folder`` takes the copies of this run.
     """
     spark = batches.sparkSession
     label = F.col(TARGET)
@@ -139,7 +141,7 @@ def gate_batches(batches: DataFrame, folder: str) -> DataFrame:
                        lambda r: r.isNotNull())
     batches.withColumn("reasons", reasons).write.parquet(os.path.join(folder, "rows"))
     rows = spark.read.parquet(os.path.join(folder, "rows"))
-    write_batches(rows.where(F.size("reasons") > 0), os.path.join(folder, "quarantine"))
+    write_batches(rows.where(F.size("reasons") > 0), os.path.join(state, "quarantine"))
     left = rows.where(F.size("reasons") == 0).drop("reasons")
     sizes = rows.groupBy("batch_id").agg(F.count("*").alias("rows"), F.count_if(F.size("reasons") > 0).alias("quarantined_rows"))
     rest = parsed_view(left).groupBy("batch_id").agg(
@@ -155,12 +157,17 @@ def gate_batches(batches: DataFrame, folder: str) -> DataFrame:
     ).write.parquet(os.path.join(folder, "verdicts"))
     verdicts = spark.read.parquet(os.path.join(folder, "verdicts"))
     cleaned: CleanedFeed = clean_feed(left.join(verdicts.where("is_acceptable").select("batch_id"), "batch_id"))
-    upsert_latest(cleaned.rows, settings.KEY_COLUMN, COLS).write.parquet(os.path.join(folder, "accumulated"))
+    gated_table(state).load(cleaned.rows, verdicts)
     return verdicts
 
 
+def gated_table(state: str) -> AccumulatedTable:
+    """The accumulated table of acceptable batches below ``state``."""
+    return AccumulatedTable(os.path.join(state, "accumulated"), settings.KEY_COLUMN, COLS)
+
+
 def accept_or_quarantine_batches_job(spark: SparkSession, root: str) -> DataFrame:
-    return gate_batches(feed_batches(read_feed(spark, root)), run_dir(spark, "gate"))
+    return gate_batches(feed_batches(read_feed(spark, root)), run_dir(spark, "gate"), state_dir(spark, "gate", root))
 
 
 _HIGH = ", ".join(f"CASE WHEN avg(CASE WHEN {c} IS NULL THEN 1.0 ELSE 0 END) FILTER (WHERE ok) > {settings.MAX_MISSING_RATIO} THEN '{c}' END" for c in COLS)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from slowship import settings
 from slowship.functions.scalar import nan_as_null, parse_feed_time
-from slowship.operators.accumulate import batch_number, reference_stats, upsert_latest
+from slowship.operators.accumulate import batch_number, reference_stats
 from slowship.operators.cleaning import (
     clean_batches, column_kinds, dropped_list, fill_values,
     sparse_column_decisions,
@@ -33,6 +33,7 @@ from slowship.operators.profile import (
     missing_ratio, numeric_profile,
 )
 from slowship.session import run_dir, state_dir
+from slowship.sources.accumulated import AccumulatedTable
 from slowship.sources.history import history_append
 from slowship.sources.tables import FEED_SCHEMA, absent_columns, read_table, table_path
 
@@ -90,6 +91,14 @@ def _batched(spark: SparkSession, root: str) -> DataFrame:
     return parsed_view(feed_batches(read_feed(spark, root)))
 
 
+def clean_staged(spark: SparkSession, root: str, folder: str) -> CleanedFeed:
+    """The cleaned feed, worked out from a copy of its batches in ``folder``."""
+    path = os.path.join(folder, "raw")
+    feed_batches(read_feed(spark, root)).write.parquet(path)
+    return clean_feed(spark.read.parquet(path).select(*COLS, "position", "batch_id"),
+                      absent_columns(spark, table_path(root, FEED), FEED_SCHEMA))
+
+
 def stage_feed(spark: SparkSession, root: str) -> CleanedFeed:
     """The feed cut into batches and cleaned, written once for this run and read back.
 
@@ -99,14 +108,12 @@ def stage_feed(spark: SparkSession, root: str) -> CleanedFeed:
     starts or the feed is replaced.
     """
     base = run_dir(spark, "feed")
-    feed_batches(read_feed(spark, root)).write.parquet(os.path.join(base, "raw"))
-    raw = spark.read.parquet(os.path.join(base, "raw")).select(*COLS, "position", "batch_id")
-    cleaned = clean_feed(raw, absent_columns(spark, table_path(root, FEED), FEED_SCHEMA))
+    cleaned = clean_staged(spark, root, base)
     cleaned.stats.write.parquet(os.path.join(base, "stats"))
     cleaned.rows.write.parquet(os.path.join(base, "cleaned"))
     return CleanedFeed(
         rows=spark.read.parquet(os.path.join(base, "cleaned")).select(*COLS, "batch_id", "position"),
-        stats=spark.read.parquet(os.path.join(base, "stats")), raw=cleaned.raw, received=raw,
+        stats=spark.read.parquet(os.path.join(base, "stats")), raw=cleaned.raw, received=cleaned.received,
         absent=cleaned.absent)
 
 
@@ -366,17 +373,17 @@ def archive_batches_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ accumulation and drift
 
-def accumulated_table(cleaned_rows: DataFrame) -> DataFrame:
-    """Latest arrival of each order over all cleaned batches."""
-    return upsert_latest(cleaned_rows, KEY, COLS)
-
-
 def accumulate_latest_orders_job(spark: SparkSession, root: str) -> DataFrame:
-    """Append cleaned batches by batch id and return the latest row per order.
+    """Load all cleaned batches into the accumulated table of the feed; return the latest row of each order.
 
-    The accumulated table is a view over the appended batch partitions, so a
-    replayed batch (which replaces its own partition) changes nothing."""
-    return accumulated_table(stage_feed(spark, root).rows)
+    The table lasts between runs.  A batch replaces its own rows alone, so a
+    replay changes nothing.
+    """
+    table = AccumulatedTable(state_dir(spark, "accumulated", root), KEY, COLS)
+    cleaned = clean_staged(spark, root, run_dir(spark, "accumulate"))
+    table.load(cleaned.rows, cleaned.received)
+    newest = cleaned.received.agg(F.max(batch_number())).first()[0]
+    return table.latest(spark, newest or 0)
 
 
 def target_drift(cleaned: CleanedFeed, ref: DataFrame | None = None) -> DataFrame:

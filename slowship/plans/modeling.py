@@ -29,10 +29,10 @@ from slowship.ml.models import (
 )
 from slowship.ml.scoring import prediction_sql
 from slowship.ml.validation import cross_validate, fold_uses, index_training_rows
-from slowship.operators.accumulate import batch_number
+from slowship.operators.accumulate import arrival_spans, as_of, batch_number, upsert_latest
 from slowship.operators.ordering import time_sort
 from slowship.operators.registry import champions
-from slowship.plans.feed import accumulated_table, stage_feed
+from slowship.plans.feed import stage_feed
 from slowship.session import run_dir, state_dir
 from slowship.sources.history import history_append, history_scan
 from slowship.sources.csv_io import csv_scan, csv_sink
@@ -55,7 +55,7 @@ def training_rows(spark: SparkSession, root: str, through_batch: int | None = No
     if through_batch is not None:
         rows = rows.where(batch_number() <= through_batch)
     path = os.path.join(run_dir(spark, "training_rows"), "rows")
-    labelled(accumulated_table(rows)).write.parquet(path)
+    labelled(upsert_latest(rows, KEY, settings.FEED_COLUMNS)).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -328,10 +328,12 @@ def evaluate_before_training_job(spark: SparkSession, root: str) -> DataFrame:
     """Score each feed batch with a model trained on the batches before it only."""
     rows = stage_feed(spark, root).rows
     numbers = sorted(r["n"] for r in rows.select(batch_number().alias("n")).distinct().toLocalIterator())
-    found = []
+    path = run_dir(spark, "arrival_spans")
+    arrival_spans(rows, KEY, settings.FEED_COLUMNS).write.parquet(path)
+    spans, found = spark.read.parquet(path), []
     for number in numbers[1:]:
         path = run_dir(spark, "training_rows")
-        labelled(accumulated_table(rows.where(batch_number() < number))).write.parquet(path)
+        labelled(as_of(spans, number - 1)).write.parquet(path)
         train, test = spark.read.parquet(path), labelled(rows.where(batch_number() == number))
         labels = [r[TARGET] for r in train.select(F.col(TARGET).cast("int")).distinct().collect()]
         tested = test.count()
