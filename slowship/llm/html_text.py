@@ -1,4 +1,4 @@
-"""Main text of web pages by tree scoring.
+"""Main text of web pages by tree scoring, as in Readability.
 
 Every block of text passes points to the elements around it: one, one for each
 comma and up to three for its length.  An element's score is discounted by the
@@ -6,6 +6,8 @@ share of its text that is links.  The article is the ``article`` or ``main`` aro
 the best element, or else that element itself, with those siblings that score like
 it and the headings, paragraphs, lists and sections beside it that aren't mostly
 links.  Menus, adverts and other page furniture inside or around it are left out.
+Names of classes mark furniture only where they can't mean the page's frame: never
+around the article, or around most of the page's text.
 """
 
 from __future__ import annotations
@@ -25,12 +27,16 @@ BLOCKS = frozenset(
 #: Elements whose text is never shown as text.
 HIDDEN = frozenset("script style noscript template title iframe object svg math canvas audio video select button textarea".split())
 #: Elements, roles and words of class or id that mark page furniture.
-FURNITURE_TAGS = frozenset("head nav footer aside form menu dialog".split())
+FURNITURE_TAGS = frozenset("head nav footer aside menu dialog".split())
 FURNITURE_ROLES = frozenset("navigation banner complementary contentinfo search form dialog alert".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads adbox advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr header "
-    "masthead menu modal nav navbar navigation newsletter notice notices pagination pager popup promo promotion related replies share sharing sidebar "
+    "ad ads adbox advert adverts advertisement advertising banner breadcrumb breadcrumbs colophon consent cookie cookies copyright footer gdpr header "
+    "masthead menu modal nav navbar navigation newsletter notice notices pagination pager popup promo promotion related share sharing sidebar "
     "social sponsor sponsored subscribe subscription toolbar widget".split())
+#: Words that mark what readers wrote below the article.
+COMMENT_WORDS = frozenset("comment comments discussion disqus replies responses".split())
+#: First words of names that tell what an element is a part of, or what it has, rather than what it is.
+PART_WORDS = frozenset("article entry has no page post story with without".split())
 #: Elements that are the article or hold it, whatever they are called.
 CONTENT_TAGS = frozenset("html body main article".split())
 #: An open element that the start of another one ends, and where the search for it stops.
@@ -43,14 +49,18 @@ SIBLING_SHARE = 0.2
 #: Siblings that pass their points on or may be short: their own text decides, if less than this share of it is links.
 TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 hgroup ul ol dl blockquote pre table figure".split())
 MAX_LINKS = 0.25
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _WORDS = re.compile("[a-z]+")
+_COPYRIGHT = re.compile(r"(?i)(©|\(c\)|copyright (©|\(c\)|\d{4})).{0,200}|.{0,200}all rights reserved\.?")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "furniture", "points", "text", "links", "kept")
+    __slots__ = ("tag", "parent", "mark", "size", "heading", "holds_article", "furniture", "points", "text", "links", "kept")
 
-    def __init__(self, tag: str, parent: _Element | None, furniture: bool):
-        self.tag, self.parent, self.furniture = tag, parent, furniture
+    def __init__(self, tag: str, parent: _Element | None, mark: str):
+        self.tag, self.parent, self.mark = tag, parent, mark  # mark: '', 'tag', 'name' or 'comments'
+        self.size, self.heading = 0, int(tag[1]) if tag in HEADINGS else 9  # of all the text inside
+        self.holds_article = self.furniture = False
         self.points, self.text, self.links, self.kept = 0.0, 0, 0, False
 
     def score(self) -> float:
@@ -62,7 +72,7 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.here = _Element("", None, False)
+        self.here = _Element("", None, "")
         self.elements = [self.here]
         self.open = {}  # number of open elements by tag
         self.parts: list[str] = []
@@ -103,19 +113,39 @@ class _Page(HTMLParser):
             if tag in ENDS:
                 self.leave(*ENDS[tag])
             if tag != "hr":
-                self.here = _Element(tag, self.here, self.here.furniture or self.is_furniture(tag, dict(attrs)))
+                self.here = _Element(tag, self.here, self.mark(tag, dict(attrs)))
                 self.elements.append(self.here)
                 self.open[tag] = self.open.get(tag, 0) + 1
 
-    def is_furniture(self, tag: str, attrs: dict) -> bool:
+    def mark(self, tag: str, attrs: dict) -> str:
+        """How the element is marked as furniture: by its tag or role, by a name, as readers' comments, or not at all."""
         if tag in CONTENT_TAGS:
-            return False
-        if tag in FURNITURE_TAGS or attrs.get("role") in FURNITURE_ROLES:
-            return True
-        if tag == "header":  # an article's own header holds its title
-            return not self.open.get("article")
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()
-        return not FURNITURE_WORDS.isdisjoint(_WORDS.findall(names))
+            return ""
+        if tag in FURNITURE_TAGS or attrs.get("role") in FURNITURE_ROLES or tag == "header" and not self.open.get("article"):
+            return "tag"  # an article's own header holds its title
+        names = [_WORDS.findall(name) for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().split()]
+        if any(not COMMENT_WORDS.isdisjoint(name) for name in names):
+            return "comments"
+        marked = [not FURNITURE_WORDS.isdisjoint(name) and name[0] not in PART_WORDS for name in names]
+        # A paragraph or heading can be a notice of the article's own, so all of its names must agree.
+        return "name" if tag == "form" or marked and (all(marked) if tag in TEXT_TAGS else any(marked)) else ""
+
+    def find_furniture(self) -> None:
+        """Decide which elements are furniture, now that the whole page is known."""
+        for element, text, _ in self.blocks:
+            element.size += len(text)
+        for element in reversed(self.elements[1:]):
+            element.parent.size += element.size
+            element.parent.heading = min(element.parent.heading, element.heading)
+        articles = [e for e in self.elements if e.tag in ("article", "main")]
+        for element in articles:
+            if element.tag == "main" or element.heading == 1 or len(articles) == 1:
+                while element and not element.holds_article and (element.mark != "comments" or element.heading == 1):
+                    element.holds_article = True
+                    element = element.parent
+        for element in self.elements[1:]:
+            frame = element.holds_article or element.mark == "name" and element.heading < 9 and 2 * element.size >= self.elements[0].size
+            element.furniture = element.parent.furniture or bool(element.mark) and not frame
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         if tag in HIDDEN and tag in ("svg", "math", "iframe", "object"):
@@ -147,6 +177,7 @@ def main_text(html: str | None) -> str:
         page.rawdata = ""
     page.close()
     page.end_block()
+    page.find_furniture()
     blocks = [b for b in page.blocks if not b[0].furniture]
     if not blocks:
         return ""
@@ -172,12 +203,14 @@ def main_text(html: str | None) -> str:
         around = around.parent
     whole = around or best
     # What stands in the body beside a marked article is the site's, not the article's.
-    beside = frozenset() if around and around.parent.tag in ("body", "html", "") else TEXT_TAGS | ({"section"} & {whole.tag})
+    beside = TEXT_TAGS | ({"section"} & {whole.tag})
+    if around and around.parent.tag in ("body", "html", ""):
+        beside = frozenset() if whole.heading == 1 else frozenset(["h1"])  # but a title may stand before it
     for element in page.elements:
         element.kept = element is whole or bool(element.parent) and (
             element.parent.kept or element.parent is whole.parent and least > 0 and (
                 element.score() >= least or element.tag in beside and element.links < MAX_LINKS * element.text))
-    article = [text for element, text, _ in blocks if element.kept]
+    article = [text for element, text, _ in blocks if element.kept and (around or not _COPYRIGHT.fullmatch(text))]
     return "\n\n".join(article or [text for _, text, _ in blocks])
 
 

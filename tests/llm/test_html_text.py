@@ -38,6 +38,27 @@ def test_finds_the_article(article):
     assert main_text(body(article)) == TEXT
 
 
+ARTICLE = f"<article><h1>A title</h1>{PARAGRAPHS}</article>"
+
+
+@pytest.mark.parametrize("page", [
+    *[body(f"<div class='{name}'>{ARTICLE}</div>") for name in ("content-sidebar-wrap", "has-sidebar", "no-ads", "topic-social-science", "comments-open")],
+    f"<div class='site widget-area'>{body(ARTICLE)}</div>",
+    f"<body><form id=page>{ARTICLE}<input></form></body>",
+    f"<body><form id=page><div><h2>A title</h2>{PARAGRAPHS}</div></form></body>",
+    f"<body><div class=topic-social-science><div><h2>A title</h2>{PARAGRAPHS}</div></div><nav>Home</nav></body>",
+    body(f"<article><div class=entry-header><h1>A title</h1></div>{FIRST.replace('<p>', '<p class=\'lead notice\'>')}{REST}</article>"),
+    f"<body><nav>Home</nav><h1>A title</h1><article>{PARAGRAPHS}</article></body>",
+    body(ARTICLE.replace("</article>", "<section class=responses><p>I liked it, really, I did, and so did he.</p></section></article>")),
+    f"<body><div><h2>A title</h2>{PARAGRAPHS}</div><p>© 2021 The site</p></body>",
+    f"<body><div><h2>A title</h2>{PARAGRAPHS}<p>Copyright 2021, the site. All rights reserved.</p></div></body>",
+    f"<body>{ARTICLE}<section class=comments><article><p>Me too, {LONG[0]}</p></article></section></body>",
+    f"<body>{ARTICLE}<section class=related><article><h3>Next</h3><p>More, {LONG[0]}</p></article></section></body>",
+])
+def test_names_of_wrappers_and_parts(page):
+    assert main_text(page) == TEXT
+
+
 @pytest.mark.parametrize("tag", ["article", "main", "div"])
 def test_keeps_a_short_section(tag):
     page = body(f"<{tag}><section><h1>A title</h1>{PARAGRAPHS * 5}</section><section><p>It ends here.</p></section></{tag}>")
