@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slowship.llm.storage import written
 from slowship.llm.text_bytes import LETTERS, LOWER, hash_ranges, hash_words, pieces, word_bounds
 from slowship.sources.tables import table_path
 
@@ -132,6 +133,8 @@ def find_hits(rows: DataFrame, benchmark: DataFrame, window: int = WINDOW, size:
     while block is not None:
         following = next(blocks, None)
         rows, block = _scan(rows, block, last=following is None), following
+        if block is not None:
+            rows = written(rows, "benchmark-hits")  # so that no task holds two blocks
     return rows.select("row", "n_words", F.size(F.array_distinct("places")).cast("long").alias("n_hit"),
                        F.array_sort(F.array_distinct("items")).alias("items"))
 

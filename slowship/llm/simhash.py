@@ -17,7 +17,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -54,14 +54,14 @@ def fingerprint(text: bytes | None, size: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, print) for every row of ``docs``; ``print`` holds the 64 bits as a long."""
+    """(doc_id, text_hash, print) for every row of ``docs``; ``print`` holds the 64 bits as a long."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.fromiter((fingerprint(x.as_py(), size) for x in batch["text"]), np.uint64, batch.num_rows)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "print": pa.array(prints.view(np.int64))})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "print": pa.array(prints.view(np.int64))})
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInArrow(
-        hashed, "doc_id long, print long")
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text")).mapInArrow(
+        hashed, "doc_id long, text_hash long, print long")
 
 
 def segment_masks(max_bits: int, distinct: int) -> list[int]:
@@ -112,6 +112,20 @@ def link_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .mapInArrow(linked, "a long, b long"))
 
 
+def components(docs: DataFrame, size: int, max_bits: int) -> DataFrame:
+    """``fingerprints`` with ``first``, the (no_id, doc_id, text_hash) that comes first in each row's component."""
+    rows = written(fingerprints(docs, size), "fingerprints")
+    prints = written(rows.groupBy("print").agg(F.min(_member()).alias("first")), "distinct-fingerprints")
+    roots = connected_components(link_prints(prints, max_bits)).withColumnRenamed("node", "print")
+    rooted = prints.join(roots, "print", "left").select("print", "first", F.coalesce("root", "print").alias("root"))
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    return rows.join(written(rooted.select("print", "root").join(firsts, "root").select("print", "first"), "fingerprint-components"), "print")
+
+
+def _member() -> Column:
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+
+
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Component of near-duplicate texts for every row of ``docs`` (doc_id, text).
 
@@ -120,30 +134,23 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int =
     fingerprint zero, which is linked like any other.  Rows with a null doc_id
     are members but never name a component.  Other columns are ignored.
     """
-    rows = written(fingerprints(docs, size), "fingerprints")
-    prints = written(rows.groupBy("print").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    roots = connected_components(link_prints(prints, max_bits)).withColumnRenamed("node", "print")
-    rooted = prints.join(roots, "print", "left").select("print", "first", F.coalesce("root", "print").alias("root"))
-    names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = written(rooted.join(names, "root").select("print", "component_id"), "fingerprint-components")
-    return rows.join(named, "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    return components(docs, size, max_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with the document of the smallest doc_id kept from each component.
+    """``docs`` with one row of each component, that of the smallest doc_id.
 
-    Rows that repeat a doc_id count as copies of one document, of which one
-    stays.  Rows with a null doc_id can't be told apart and all stay.
+    Rows are told apart by doc_id and text, so different texts under one doc_id,
+    or without any, are judged each on its own.
     """
-    found = written(near_duplicates(docs, size, max_bits).groupBy("doc_id").agg(
-        F.min("component_id").alias("component_id"), F.count("*").alias("copies")), "near-duplicates")
-    extra = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    found = written(components(docs, size, max_bits).groupBy("doc_id", "text_hash").agg(
+        F.min(_member() != F.col("first")).alias("extra"), F.count("*").alias("copies")), "near-duplicates")
+    extra = found.where("extra").select(F.col("doc_id").alias("extra_id"), F.col("text_hash").alias("extra_hash"))
     # The list of extra documents grows with the corpus, so it is never broadcast: one plan for every size.
-    kept = docs.join(extra.hint("merge"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
-    if found.where(F.col("doc_id").isNotNull() & (F.col("copies") > 1)).isEmpty():
-        return kept
-    return kept.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"]).unionByName(kept.where(F.col("doc_id").isNull()))
+    same = docs["doc_id"].cast("long").eqNullSafe(extra["extra_id"]) & (F.xxhash64(docs["text"]) == extra["extra_hash"])
+    kept = docs.join(extra.hint("merge"), same, "left_anti")
+    return kept if found.where("not extra and copies > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

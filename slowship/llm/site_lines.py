@@ -1,7 +1,7 @@
 """Removal of lines that a web site repeats on many of its pages.
 
 A line is boilerplate when the share of the site's pages that hold it exceeds a
-ratio.  Exact copies of a page count once, so a page that was crawled many
+ratio; on a small site it must be on most pages.  Exact copies of a page count once, so a page that was crawled many
 times isn't mistaken for the site's frame.
 """
 
@@ -16,8 +16,10 @@ from slowship.sources.tables import table_path
 BLANKS = " \t\n\x0b\f\r"
 #: A line on more than this share of a site's pages is boilerplate ...
 MAX_SHARE = 0.02
-#: ... if it is on at least so many of them.
+#: ... if it is on at least so many of them,
 MIN_PAGES = 5
+#: or on so many and most of a small site's pages.
+FEW_PAGES, FEW_SHARE = 3, 0.75
 
 
 def _line_key(line: Column) -> Column:
@@ -38,8 +40,9 @@ def boilerplate_lines(docs: DataFrame, site: str = "source", max_share: float =
         F.filter(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != ""), _line_key))
     held = (pages.select("site", "page", F.explode(lines).alias("line"))
             .groupBy("site", "line", "page").agg(F.lit(1))
-            .groupBy("site", "line").agg(F.count("*").alias("held")).where(F.col("held") >= min_pages))
-    return (held.join(totals, "site").where(F.col("held") > max_share * F.col("total"))
+            .groupBy("site", "line").agg(F.count("*").alias("held")).where(F.col("held") >= min(min_pages, FEW_PAGES)))
+    often = (F.col("held") >= min_pages) & (F.col("held") > max_share * F.col("total"))
+    return (held.join(totals, "site").where(often | (F.col("held") > FEW_SHARE * F.col("total")))
             .groupBy("site").agg(F.collect_list("line").alias("keys")))
 
 

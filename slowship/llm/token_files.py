@@ -8,6 +8,7 @@ lost or repeated task left behind are never read.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -46,13 +47,14 @@ class TextEncoder:
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values() if token.content]
+        self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))).encode()) if special else None
         self.words, self.ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield (lengths, ids) for runs of texts; nulls count as empty."""
         for data, bounds in pieces(texts, _PIECE_BYTES):
-            starts = word_starts(data, bounds)
+            starts = word_starts(data, bounds, self.special)
             words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)]).dictionary_encode()
             if len(self.words) + len(words.dictionary) > _KNOWN:
                 self.words, self.ids = self.words[:0], self.ids[:0]
@@ -68,17 +70,21 @@ class TextEncoder:
         return pa.array([e.ids for e in coded], pa.large_list(pa.uint32()))
 
 
-def word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def word_starts(data: np.ndarray, bounds: np.ndarray, special: re.Pattern | None = None) -> np.ndarray:
     """Places where texts can be cut without changing their tokens, and the end of ``data``.
 
     The tokenizer's own split always falls between an ASCII letter and a
     punctuation mark, and before white space that follows another character.
     After C2, E1, E2 or E3 a character may be white space outside ASCII, so there
-    is no cut.
+    is no cut.  ``special`` finds the tokens that stand for themselves in a text;
+    they stay whole.
     """
     before = np.concatenate((np.full(3, 32, np.uint8), data))
     cut = _BLANK[data] & ~_BLANK[before[2:-1]] & (before[1:-2] != 0xC2) & ~((before[:-3] >= 0xE1) & (before[:-3] <= 0xE3))
     cut |= _LETTER[before[2:-1]] & _MARK[data]
+    if special:
+        for found in special.finditer(data):
+            cut[found.start() + 1:found.end() + 1] = False
     cut[bounds[:-1][bounds[:-1] < len(data)]] = True
     return np.append(np.flatnonzero(cut), len(data))
 

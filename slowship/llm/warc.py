@@ -59,6 +59,8 @@ def parse(data: bytes) -> dict:
     size = int(dict((k.lower(), v) for k, v in _HEADER.findall(http + b"\r\n"))[b"content-length"])
     page = lambda uri: int(uri) if (uri := uri[len("<urn:page:"):-1]) else None
     response = fields[b"warc-type"] == "response"
+    if response and (len(payload), f"sha1:{b32encode(sha1(payload).digest()).decode()}") != (size, fields[b"warc-payload-digest"]):
+        raise ValueError(f"the payload of record {fields[b'warc-record-id']} is damaged")
     return {"page_id": page(fields[b"warc-record-id"]), "url": fields.get(b"warc-target-uri"), "payload": payload if response else None,
             "payload_bytes": size, "payload_digest": fields[b"warc-payload-digest"].removeprefix("sha1:"), "record_type": fields[b"warc-type"],
             "refers_to": None if response else page(fields[b"warc-refers-to"])}

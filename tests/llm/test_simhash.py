@@ -93,5 +93,7 @@ def test_repeated_null_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "x y", 0, ""), (1, "x y", 0, ""), (2, "x y", 0, ""), (None, "x y", 0, ""), (None, "z", 0, "")], SCHEMA)
     assert sorted((r.doc_id or -1, r.component_id or -1) for r in near_duplicates(docs).collect()) == [
         (-1, -1), (-1, 1), (1, 1), (1, 1), (2, 1)]
-    assert sorted(r.doc_id or -1 for r in drop_near_duplicates(docs).collect()) == [-1, -1, 1]
+    assert sorted((r.doc_id or -1, r.text) for r in drop_near_duplicates(docs).collect()) == [(-1, "z"), (1, "x y")]
+    shared = spark.createDataFrame([(1, "x y", 0, ""), (2, "x y", 0, ""), (2, "another text", 0, ""), (None, "a third one", 0, "")], SCHEMA)
+    assert {r.text for r in drop_near_duplicates(shared).collect()} == {"x y", "another text", "a third one"}
     assert near_duplicates(docs.limit(0)).count() == drop_near_duplicates(docs.where(F.lit(False))).count() == 0

@@ -17,7 +17,11 @@ def plain(docs, share, least):
         if text is not None and site is not None:
             def held(line):
                 return sum(line.strip() in [x.strip() for x in p.split("\n")] for p in pages[site])
-            text = "\n".join(x for x in text.split("\n") if not x.strip() or held(x) < least or held(x) <= share * len(pages[site]))
+
+            def common(line):
+                n, total = held(line), len(pages[site])
+                return n >= least and n > share * total or n >= 3 and n > 0.75 * total
+            text = "\n".join(x for x in text.split("\n") if not x.strip() or not common(x))
         out[i] = text
     return out
 
@@ -40,5 +44,12 @@ def test_drops_lines_by_site_share(spark):
     assert got[300].text == "copied page\nwith two lines"
 
 
+def test_a_small_site_loses_what_is_on_all_its_pages(spark):
+    docs = [(i, f"Menu\npage {i}\n{'Now' if i < 2 else 'Then'}", "small", 0, "", "", "") for i in range(3)]
+    docs += [(i, f"Menu\npage {i}", "tiny", 0, "", "", "") for i in (10, 11)]
+    texts = {r.doc_id: r.text for r in drop_boilerplate(spark.createDataFrame(docs, SCHEMA)).collect()}
+    assert texts == {0: "page 0\nNow", 1: "page 1\nNow", 2: "page 2\nThen", 10: "Menu\npage 10", 11: "Menu\npage 11"}
+
+
 def test_no_rows(spark):
     assert drop_boilerplate(spark.createDataFrame([], SCHEMA)).count() == 0

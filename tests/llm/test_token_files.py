@@ -40,14 +40,12 @@ def test_packed_ids_round_trip(most):
 
 def made_up_texts(count):
     rng = random.Random(8)
-    parts = ["the", " the", "'ll", " ", "  ", "\n", "\t ", " ", "　", "  ", "é", "à ", "日本 ", "😀 ", "<|endoftext|>", "12", " 3.", "!?", "\x1c", "\u0085"]
+    parts = ["the", " the", "'ll", " ", "  ", "\n", "\t ", " ", "　", "  ", "é", "à ", "日本 ", "😀 ", "<|endoftext|>", "<|endoftext", "|>", "12", " 3.", "!?", "\x1c", "\u0085"]
     return ["".join(rng.choice(parts) for _ in range(rng.randrange(1, 20))) for _ in range(count)]
 
 
 def whole_ids(texts):
-    tokenizer = Tokenizer.from_file(FILE)
-    tokenizer.encode_special_tokens = True
-    return [e.ids for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    return [e.ids for e in Tokenizer.from_file(FILE).encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
 def test_words_give_the_ids_of_whole_texts():

@@ -4,10 +4,11 @@ import gzip
 from base64 import b32encode
 from hashlib import sha1
 
+import pytest
 from pyspark.sql import functions as F
 
 from slowship.llm.storage import file_system
-from slowship.llm.warc import ranges, read_records, write_archives
+from slowship.llm.warc import parse, ranges, read_records, record, write_archives
 
 SCHEMA = "page_id long, url string, html string, key string, kept int"
 
@@ -40,6 +41,14 @@ def test_round_trip(spark, tmp_path):
     assert write_archives(df, f"{tmp_path}/more", min_bytes=12).where("record_type = 'revisit'").count() == 0
 
 
+def test_a_damaged_payload_is_an_error():
+    digest = b32encode(sha1(b"<p>text</p>").digest()).decode()
+    data = record(1, "u", b"<p>text</p>", 11, digest, None)
+    assert parse(data)["payload"] == b"<p>text</p>"
+    with pytest.raises(ValueError):
+        parse(data.replace(b"text", b"tent"))
+
+
 def test_ranges_are_merged():
     near, far = [("a", 0, 10), ("a", 10, 5), ("a", 100, 5)], [("a", 10 ** 7, 1), ("b", 0, 3)]
     assert [(p, s, e, len(x)) for p, s, e, x in ranges(near + far)] == [("a", 0, 105, 3), ("a", 10 ** 7, 10 ** 7 + 1, 1), ("b", 0, 3, 1)]
