@@ -16,13 +16,15 @@ import os
 import time
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import DecisionTreeClassificationModel, LogisticRegressionModel
+from pyspark.ml.classification import DecisionTreeClassificationModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slowship import settings
 from slowship.ml.features import feature_target_split, fit_feature_layout, nonzero_slots
+from slowship.ml.logistic import LogisticModel
 from slowship.ml.models import (
     PREDICTION, Candidate, class_weights, confusion_metrics, default_grid, fit_candidate,
     with_label_and_weight,
@@ -61,17 +63,18 @@ def training_rows(spark: SparkSession, root: str, through_batch: int | None = No
 
 def full_model(layout, classifier) -> PipelineModel:
     """Feature transform and classifier as one saveable pipeline."""
+    if isinstance(classifier, LogisticModel):
+        classifier = SQLTransformer(statement=f"SELECT *, CAST({prediction_sql(layout, classifier)} AS DOUBLE) AS {PREDICTION} FROM __THIS__")
     return PipelineModel(stages=[*layout.model.stages, classifier])
 
 
-def fit_on_all(train: DataFrame, cand: Candidate, tol: float = 1e-6):
+def fit_on_all(train: DataFrame, cand: Candidate):
     """Fit the transform and ``cand`` on all of ``train``; returns (layout,
     model, encoded rows)."""
     layout = fit_feature_layout(train)
     weights = class_weights(train) if cand.balanced else None
     enc = layout.transform(with_label_and_weight(train, weights)).cache()
-    sum_w = enc.agg(F.sum("weight")).first()[0]
-    model = fit_candidate(cand, enc, float(sum_w), tol=tol)
+    model = fit_candidate(cand, enc)
     return layout, model, enc
 
 
@@ -109,7 +112,7 @@ def _tree() -> Candidate:
 def train_logistic_job(spark: SparkSession, root: str) -> DataFrame:
     """Coefficients of the balanced L2 logistic regression (C = 0.5); the
     model is saved with its feature transform."""
-    layout, model, enc = fit_on_all(training_rows(spark, root), _logistic_champion(), tol=1e-10)
+    layout, model, enc = fit_on_all(training_rows(spark, root), _logistic_champion())
     full_model(layout, model).save(os.path.join(run_dir(spark, "logistic"), "model"))
     enc.unpersist()
     names = layout.feature_names
@@ -241,7 +244,7 @@ def importance_table(spark: SparkSession, model, names: list[str], k: int = sett
     logistic: signed coefficient), rank by magnitude (slot order on ties), top-k flag."""
     if isinstance(model, DecisionTreeClassificationModel):
         imp = model.featureImportances.toArray().tolist()
-    elif isinstance(model, LogisticRegressionModel):
+    elif isinstance(model, LogisticModel):
         imp = model.coefficients.toArray().tolist()
     else:
         raise ValueError("unsupported model")
@@ -342,7 +345,7 @@ def evaluate_before_training_job(spark: SparkSession, root: str) -> DataFrame:
         if len(labels) == 1:
             scored = test.select(F.col(TARGET).alias("label"), F.lit(float(labels[0])).alias(PREDICTION))
         else:
-            layout, model, enc = fit_on_all(train, _logistic_champion(), tol=1e-10)
+            layout, model, enc = fit_on_all(train, _logistic_champion())
             enc.unpersist()
             scored = model.transform(layout.transform(with_label_and_weight(test, None)))
         m = confusion_metrics(scored).first()

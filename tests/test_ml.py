@@ -10,18 +10,19 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from slowship.ml.features import fit_feature_layout, nonzero_slots
+from slowship.ml.logistic import Problem, fit_logistic
 from slowship.ml.models import Candidate, class_weights, fit_candidate, with_label_and_weight
 from slowship.ml.validation import cross_validate
+from slowship.plans.modeling import full_model
 from slowship.session import run_dir
 
 
 def _newton_logistic(x, y, w, c, iters=100):
-    """Minimise sum w logloss + |b|^2 / (2C), intercept unpenalised."""
+    """Minimise sum w logloss + (|b|^2 + c^2) / (2C), intercept unpenalised."""
     n, k = x.shape
     xa = np.hstack([x, np.ones((n, 1))])
     beta = np.zeros(k + 1)
     pen = np.ones(k + 1) / c
-    pen[-1] = 0.0
     for _ in range(iters):
         p = 1 / (1 + np.exp(-xa @ beta))
         grad = xa.T @ (w * (p - y)) + pen * beta
@@ -46,27 +47,43 @@ def test_logistic_matches_newton(spark):
         with_label_and_weight(df, weights))
     w = np.array([wmap[int(t)] for t in y])
     cand = Candidate(0, "logistic_regression", {"C": 0.5, "class_weight": "balanced", "max_iter": 1000})
-    model = fit_candidate(cand, enc, float(w.sum()), tol=1e-12)
+    model = fit_candidate(cand, enc)
     beta = _newton_logistic(x, y, w, 0.5)
-    assert np.allclose(model.coefficients.toArray(), beta[:-1], atol=1e-4, rtol=1e-4)
-    assert model.intercept == pytest.approx(beta[-1], abs=1e-4)
+    assert np.allclose(model.coefficients.toArray(), beta[:-1], atol=1e-8)
+    assert model.intercept == pytest.approx(beta[-1], abs=1e-8)
     # Balanced weights: both classes weigh the same in total.
     assert sum(w[y == 1]) == pytest.approx(sum(w[y == 0]))
 
 
+def test_models_fitted_together_equal_models_fitted_alone(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(500, 4)) * [1, 1000, 0.01, 1]
+    rows = [(*map(float, r), int(r[0] + r[1] / 1000 > rng.normal()), float(rng.random() + 0.1), 1.0) for r in x]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, label int, own double, one double").repartition(5)
+    enc = VectorAssembler(inputCols=["a", "b", "c", "d"], outputCol="features").transform(df)
+    problems = [Problem(0.5, "own"), Problem(2.0, "one"), Problem(1e6, "own")]
+    together = fit_logistic(enc, problems, tasks=5)
+    y, own = np.array([r[4] for r in rows]), np.array([r[5] for r in rows])
+    for problem, model in zip(problems, together):
+        beta = _newton_logistic(x, y, own if problem.weight == "own" else np.ones(500), problem.c, iters=100)
+        assert np.allclose([*model.coefficients, model.intercept], beta, rtol=1e-6, atol=1e-9)
+    separable = fit_logistic(enc.withColumn("label", (F.col("a") > 0).cast("int")), [Problem(1e3, "one")])[0]
+    assert separable.transform(enc).where((F.col("prediction") == 1) != (F.col("a") > 0)).count() <= 5
+
+
 def test_tree_separable(spark):
     rows = [(float(i) / 100, int(i >= 50)) for i in range(100)]
     df = spark.createDataFrame(rows, "x double, is_long_delivery int")
     enc = VectorAssembler(inputCols=["x"], outputCol="features").transform(with_label_and_weight(df, None))
     cand = Candidate(0, "decision_tree", {"class_weight": None, "max_depth": 3,
                                           "min_samples_leaf": 5, "min_samples_split": 2})
-    pred = fit_candidate(cand, enc, 100.0).transform(enc)
+    pred = fit_candidate(cand, enc).transform(enc)
     assert pred.where(F.col("prediction") != F.col("label")).count() == 0
     with pytest.raises(ValueError):
         fit_candidate(Candidate(0, "decision_tree", {"min_samples_leaf": 2, "min_samples_split": 10}),
-                      enc, 100.0)
+                      enc)
     with pytest.raises(ValueError):
-        fit_candidate(Candidate(0, "svm", {}), enc, 100.0)
+        fit_candidate(Candidate(0, "svm", {}), enc)
 
 
 def _frame(spark):
@@ -90,8 +107,8 @@ def test_saved_pipeline_scores_the_same(spark):
     layout = fit_feature_layout(df, numeric=["x"], categorical=["s"])
     enc = layout.transform(with_label_and_weight(df, None))
     cand = Candidate(0, "logistic_regression", {"C": 1.0, "class_weight": None, "max_iter": 100})
-    model = fit_candidate(cand, enc, 6.0)
-    full = PipelineModel(stages=[*layout.model.stages, model])
+    model = fit_candidate(cand, enc)
+    full = full_model(layout, model)
     path = os.path.join(run_dir(spark, "test-model"), "model")
     full.save(path)
     before = [r["prediction"] for r in full.transform(df).orderBy("x").collect()]
@@ -121,7 +138,7 @@ def test_grid_search_ties_pick_first_candidate(spark):
 
 
 def test_train_logistic_job_reaches_the_optimum(spark, sf0001):
-    """The job's coefficients minimise sum w logloss + |b|^2 / (2C) on the real
+    """The job's coefficients minimise sum w logloss + (|b|^2 + c^2) / (2C) on the real
     training rows and layout: no NumPy Newton step from them improves the objective."""
     from pyspark.ml.functions import vector_to_array
     from slowship.plans import modeling
@@ -137,7 +154,7 @@ def test_train_logistic_job_reaches_the_optimum(spark, sf0001):
 
     def objective(beta):
         z = x @ beta[:-1] + beta[-1]
-        return float(np.sum(w * (np.logaddexp(0, z) - y * z)) + beta[:-1] @ beta[:-1] / (2 * 0.5))
+        return float(np.sum(w * (np.logaddexp(0, z) - y * z)) + beta @ beta / (2 * 0.5))
 
     spark_beta = np.array([got[n] for n in layout.feature_names] + [got["intercept"]])
     newton = _newton_logistic(x, y, w, 0.5, iters=200)
@@ -189,11 +206,11 @@ def test_importance_table_ranks(spark):
     df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in cols) + ", is_long_delivery int")
     enc = VectorAssembler(inputCols=cols, outputCol="features").transform(with_label_and_weight(df, None))
     tree = fit_candidate(Candidate(0, "decision_tree", {"class_weight": None, "max_depth": 4,
-                                                       "min_samples_leaf": 5, "min_samples_split": 2}), enc, 300.0)
+                                                       "min_samples_leaf": 5, "min_samples_split": 2}), enc)
     t = importance_table(spark, tree, cols).collect()
     assert all(r["importance"] >= 0 for r in t) and sum(r["importance"] for r in t) == pytest.approx(1.0)
     lr = fit_candidate(Candidate(0, "logistic_regression", {"C": 1.0, "class_weight": None, "max_iter": 100}),
-                       enc, 300.0)
+                       enc)
     table = importance_table(spark, lr, cols).collect()
     coef = lr.coefficients.toArray()
     by_name = {r["feature_name"]: r for r in table}
