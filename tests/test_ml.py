@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from slowship.ml.features import fit_feature_layout, nonzero_slots
 from slowship.ml.logistic import Problem, fit_logistic
 from slowship.ml.models import Candidate, class_weights, fit_candidate, with_label_and_weight
+from slowship.ml.trees import cut_tree
 from slowship.ml.validation import cross_validate
 from slowship.plans.modeling import full_model
 from slowship.session import run_dir
@@ -86,6 +87,22 @@ def test_tree_separable(spark):
         fit_candidate(Candidate(0, "svm", {}), enc)
 
 
+@pytest.mark.parametrize("balanced", [False, True])
+def test_cut_trees_equal_trees_fitted_alone(spark, balanced):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(3000, 4)).round(1)
+    rows = [(*map(float, r), int(np.sin(3 * r[0]) + r[1] * r[2] + rng.normal() > 0.6)) for r in x]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double, is_long_delivery int")
+    enc = VectorAssembler(inputCols=["a", "b", "c", "d"], outputCol="features").transform(
+        with_label_and_weight(df, class_weights(df) if balanced else None)).cache()
+    def alone(depth):
+        return fit_candidate(Candidate(0, "decision_tree", {"max_depth": depth, "min_samples_leaf": 5}), enc)
+    depths = [0, 1, 3, 6, 10]
+    for depth, tree in zip(depths, cut_tree(alone(10), enc, depths)):
+        expected = alone(depth).transform(enc).select(*"abcd", "prediction")
+        assert tree.transform(enc).select(*"abcd", "prediction").exceptAll(expected).isEmpty(), depth
+
+
 def _frame(spark):
     rows = [(1.0, "a", 0), (2.0, "b", 1), (None, None, 0), (10.0, "b", 1), (3.0, "a", 0), (4.0, "b", 1)]
     return spark.createDataFrame(rows, "x double, s string, is_long_delivery int")
