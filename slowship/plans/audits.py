@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from slowship import settings
 from slowship.functions.scalar import parse_feed_time
 from slowship.operators.accumulate import batch_number
-from slowship.operators.ordering import assign_batches
+from slowship.operators.ordering import assign_batches, ordered_index
 from slowship.plans.feed import CleanedFeed, clean_feed, feed_batches, parsed_view, read_feed, write_batches
 from slowship.plans.feed_sql import PARSE_TIME, ACCUMULATE_LATEST_ORDERS_SQL, ASSIGN_BATCHES_SQL
 from slowship.plans.modeling import training_rows
@@ -233,28 +233,29 @@ SCORING_FEATURE_DRIFT_SQL = _scoring_drift_sql()
 # ------------------------------------------------------------ sellers as known at purchase
 
 
-def seller_history(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def seller_history(orders: DataFrame, lines: DataFrame, block: int = 100_000) -> DataFrame:
     """For each order and seller, the seller's deliveries that ended before the purchase.
 
-    Deliveries and purchases of a seller form one time line.  Months are added up
-    first and each month is walked on its own, so no task holds the whole line of a
-    busy seller.
+    Deliveries and purchases of a seller form one time line.  The lines of all
+    sellers are numbered one after the other and cut into blocks of ``block`` rows;
+    blocks are added up first and each is walked on its own, so no task holds the
+    whole line of a busy seller.
     """
     pairs = lines.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id").distinct()
     bought = pairs.join(orders.select("order_id", TIME), "order_id")
     done = pairs.join(delivery_durations(orders).select("order_id", "order_delivered_customer_date", "delivery_time_days"), "order_id")
     # At equal times a purchase comes first: only earlier deliveries count.
     events = bought.select("seller_id", F.col(TIME).alias("at"), F.lit(0).alias("n"), F.lit(None).cast("double").alias("days"), "order_id").unionByName(
-        done.select("seller_id", F.col("order_delivered_customer_date").alias("at"), F.lit(1).alias("n"), F.col("delivery_time_days").alias("days"),
-                    F.lit(None).cast("string").alias("order_id"))).withColumn("month", F.date_trunc("month", F.col("at")))
+        done.select("seller_id", F.col("order_delivered_customer_date").alias("at"), F.lit(1).alias("n"), F.col("delivery_time_days").alias("days"), "order_id"))
+    events = ordered_index(events, "seller_id", "at", ["n", "order_id"]).withColumn("block", F.floor(F.col("position") / block))
     delivered = F.when(F.col("n") == 1, F.col("at"))
-    earlier = Window.partitionBy("seller_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    months = events.groupBy("seller_id", "month").agg(F.sum("n").alias("n"), F.sum("days").alias("days"), F.max(delivered).alias("last")).select(
-        "seller_id", "month", F.sum("n").over(earlier).alias("n0"), F.sum("days").over(earlier).alias("days0"), F.max("last").over(earlier).alias("last0"))
-    so_far = Window.partitionBy("seller_id", "month").orderBy("at", "n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("seller_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = events.groupBy("seller_id", "block").agg(F.sum("n").alias("n"), F.sum("days").alias("days"), F.max(delivered).alias("last")).select(
+        "seller_id", "block", F.sum("n").over(earlier).alias("n0"), F.sum("days").over(earlier).alias("days0"), F.max("last").over(earlier).alias("last0"))
+    so_far = Window.partitionBy("seller_id", "block").orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     zero = lambda c: F.coalesce(c, F.lit(0))
     counted = events.select("*", F.sum("n").over(so_far).alias("n1"), F.sum("days").over(so_far).alias("days1"),
-                            F.max(delivered).over(so_far).alias("last1")).where("n = 0").join(months, ["seller_id", "month"])
+                            F.max(delivered).over(so_far).alias("last1")).where("n = 0").join(blocks, ["seller_id", "block"])
     total = zero(F.col("n0")) + F.col("n1")
     return counted.select("order_id", "seller_id", F.col("at").alias(TIME), total.cast("long").alias("prior_deliveries"),
                           F.when(total > 0, (zero(F.col("days0")) + zero(F.col("days1"))) / F.nullif(total, F.lit(0))).alias("prior_mean_days"),

@@ -13,9 +13,8 @@ Plan shape (one composed DataFrame plan):
 * delivered orders with a non-negative duration are kept, labelled against
   the exact 0.75 quantile of their durations, and projected to 21 columns.
 
-The quantile needs several passes over the kept rows, so the job functions
-write the unlabelled rows once (a Parquet table in the shared checkpoint
-folder) and label from that copy instead of recomputing the joins.
+The quantile needs two passes over the durations, which follow from the orders
+alone, so no join runs more than once.
 """
 
 from __future__ import annotations
@@ -161,19 +160,20 @@ def unlabelled_order_rows(tables: dict[str, DataFrame]) -> DataFrame:
             .withColumn("is_weekend", cal["is_weekend"]))
 
 
-def label_order_rows(rows: DataFrame, q: float = settings.LONG_DELIVERY_QUANTILE,
-                     threshold: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Label unlabelled rows; returns (dataset in the 21-column layout, threshold row).
-    ``threshold`` (one row) is computed from ``rows`` when not given."""
-    thr = threshold if threshold is not None else quantile_threshold(rows, "delivery_time_days", q)
-    labelled = label_above(rows, "delivery_time_days", thr, "is_long_delivery")
-    return labelled.select(*ORDER_DATASET_COLUMNS), thr
+def slow_threshold(tables: dict[str, DataFrame], q: float = settings.LONG_DELIVERY_QUANTILE) -> DataFrame:
+    """The label's threshold (one row), from the orders alone."""
+    return quantile_threshold(delivery_durations(tables["shop_orders"]), "delivery_time_days", q)
+
+
+def label_order_rows(rows: DataFrame, threshold: DataFrame) -> DataFrame:
+    """Unlabelled rows with their label, in the 21-column layout."""
+    return label_above(rows, "delivery_time_days", threshold, "is_long_delivery").select(*ORDER_DATASET_COLUMNS)
 
 
 def build_order_dataset(tables: dict[str, DataFrame],
                         q: float = settings.LONG_DELIVERY_QUANTILE) -> DataFrame:
     """The whole order dataset as one lazy plan (see the module notes)."""
-    return label_order_rows(unlabelled_order_rows(tables), q)[0]
+    return label_order_rows(unlabelled_order_rows(tables), slow_threshold(tables, q))
 
 
 def order_dataset_metadata(dataset: DataFrame, threshold: DataFrame) -> DataFrame:
@@ -207,17 +207,12 @@ def write_order_dataset(spark: SparkSession, tables: dict[str, DataFrame], out_d
                         q: float = settings.LONG_DELIVERY_QUANTILE) -> tuple[DataFrame, DataFrame]:
     """Build the dataset and write it with its metadata record.
 
-    The unlabelled rows are written first and labelled from that copy, so the
-    joins run once however many passes the quantile takes.  Returns the
-    written dataset and metadata, read back.
+    Returns the written dataset and metadata, read back.
     """
-    staged = os.path.join(out_dir, "unlabelled")
-    unlabelled_order_rows(tables).write.mode("overwrite").parquet(staged)
-    rows = spark.read.parquet(staged)
     # The threshold is one number: evaluate it once for the labels and the record.
-    value = quantile_threshold(rows, "delivery_time_days", q).first()
+    value = slow_threshold(tables, q).first()
     thr = spark.createDataFrame([(value["threshold"] if value else None,)], "threshold double")
-    dataset, _ = label_order_rows(rows, q, thr)
+    dataset = label_order_rows(unlabelled_order_rows(tables), thr)
     data_path = os.path.join(out_dir, "order_dataset")
     dataset.write.mode("overwrite").parquet(data_path)
     written = spark.read.parquet(data_path)

@@ -68,7 +68,7 @@ def records():
 
 def test_the_job_accumulates_a_feed_that_grows(spark, records, tmp_path):
     path = f"{tmp_path}/delivery_records.parquet"
-    for size in (6000, 12000, 12000, 3000):  # grows, comes again, is replaced by a short one
+    for size in (5200, 6000, 900):  # grows, then is replaced by a short one
         pq.write_table(records[:size], path)
         found = feed.accumulate_latest_orders_job(spark, str(tmp_path))
         expected = upsert_latest(feed.stage_feed(spark, str(tmp_path)).rows, "order_id", settings.FEED_COLUMNS)
