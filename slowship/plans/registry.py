@@ -49,6 +49,9 @@ def monitoring_summary(registry: DataFrame) -> DataFrame:
     champ = reg.champions(registry, f1)
     drift = reg.model_drift(registry, f1)
     dv = reg.distinct_versions(registry).withColumn("_vno", reg.version_number())
+    details = dv.select("registry", F.col("version").alias("champion_version"), F.col("model_type").alias("champion_model_type"),
+                        F.col("model_params").alias("champion_params"))
+    champ = champ.join(details, ["registry", "champion_version"], "left")
     last = F.max_by(F.struct(F.col("validation_metrics.f1").alias("vf1"),
                              F.col("training_metrics.f1").alias("tf1"),
                              F.col("rows").alias("rows"), F.col("feature_count").alias("fc")), "_vno")
@@ -68,7 +71,7 @@ def monitoring_summary(registry: DataFrame) -> DataFrame:
         _metric_rows(champ, "registry", ["versions", "promotions"]),
         _metric_rows(latest, "latest", ["latest_version", "latest_created_at", "latest_model_type",
                                         "latest_f1"]),
-        _metric_rows(champ, "champion", ["champion_version", "champion_f1"]),
+        _metric_rows(champ, "champion", ["champion_version", "champion_f1", "champion_model_type", "champion_params"]),
         _metric_rows(val, "validation", ["mean_validation_f1", "best_validation_f1",
                                          "latest_validation_f1"]),
         _metric_rows(val, "training", ["latest_training_f1", "latest_training_rows",

@@ -8,12 +8,16 @@ def test_monitoring_summary_agrees_with_registry_queries(spark, odd):
                for r in registry.monitoring_summary_job(spark, odd).collect()}
     latest = registry.latest_registry_records_job(spark, odd).collect()
     champs = {r["registry"]: r for r in registry.champion_by_registry_job(spark, odd).collect()}
+    entries = {(r["registry"], r["version"]): r for r in registry.read_registry(spark, odd).collect()}
     assert latest
     for r in latest:
         reg = r["registry"]
         assert summary[(reg, "registry", "records")] == str(r["records"])
         assert summary[(reg, "latest", "latest_version")] == r["latest_version"]
         assert summary[(reg, "champion", "champion_version")] == champs[reg]["champion_version"]
+        champion = entries.get((reg, champs[reg]["champion_version"]))
+        assert summary[(reg, "champion", "champion_model_type")] == (champion and champion["model_type"])
+        assert summary[(reg, "champion", "champion_params")] == (champion and champion["model_params"])
         assert summary[(reg, "registry", "versions")] == str(champs[reg]["versions"])
 
 
