@@ -35,73 +35,96 @@ class Settings(NamedTuple):
     own_ids: int = 384  # for the most frequent words
     shared_ids: int = 128  # for all others
     side: int = 2  # words on either side
-    hidden: int = 32
+    hidden: int = 40
     rounds: int = 1  # times that every word is trained on
     stride: int = 2  # parts of such a round, each with every so-manieth word of each document; weights are averaged after each
-    batch: int = 256
-    rate: float = 0.1
+    batch: int = 1024
+    rate: float = 0.2
 
 
 class Network:
-    """Context words -> tanh -> softmax over word ids.  ``values`` holds all weights."""
+    """Context words -> tanh -> adaptive softmax over word ids (Grave et al., 2017).  ``values`` holds all weights.
+
+    The most frequent ids are predicted directly; the rest of the words' own ids and the
+    shared ids form two groups, of which the group is predicted first and then the id in it.
+    """
 
     def __init__(self, settings: Settings, values: np.ndarray | None = None):
         ids, width, hidden = settings.own_ids + settings.shared_ids, 2 * settings.side, settings.hidden
         self.settings, self.ids = settings, ids
+        self.direct = settings.own_ids // 4
+        self.sizes = [self.direct + 2, settings.own_ids - self.direct, settings.shared_ids]  # outputs of each softmax
         self.inner = width * (ids + 1) * hidden  # the last id stands for places outside the text
         if values is None:
-            values = np.zeros(self.inner + hidden * ids + ids, np.float32)
-            values[:-ids] = np.random.default_rng(1).normal(0, 0.1, len(values) - ids)
+            values = np.random.default_rng(1).normal(0, 0.1, self.inner + sum(self.sizes) * (hidden + 1))
+            values[self.inner:].reshape(-1, hidden + 1)[:, -1] = 0
         self.values = values.astype(np.float32)
-        self.context, self.output = self._parts(self.values)
+        self.context, self.outputs = self._parts(self.values)
         self.first = np.arange(width) * (ids + 1)  # row of ``context`` where each place begins
-        self.ones = np.ones(ids, np.float32)
+        self.ones = np.ones(max(self.sizes), np.float32)
 
-    def _parts(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Views of the weights of context words, one row for each place and id, and of the output, whose last row is the bias."""
-        return values[:self.inner].reshape(-1, self.settings.hidden), values[self.inner:].reshape(-1, self.ids)
+    def _parts(self, values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Views of the weights of context words, one row for each place and id, and of each softmax, one row for each output with its bias last."""
+        outputs = values[self.inner:].reshape(-1, self.settings.hidden + 1)
+        return values[:self.inner].reshape(-1, self.settings.hidden), np.split(outputs, np.cumsum(self.sizes[:-1]))
 
-    def _forward(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _hidden(self, rows: np.ndarray) -> np.ndarray:
         total = self.context.take(rows[:, 0], 0)
         for place in range(1, rows.shape[1]):
             total += self.context.take(rows[:, place], 0)
-        hidden = np.ones((len(rows), len(self.output)), np.float32)  # the last column meets the bias
+        hidden = np.ones((len(rows), total.shape[1] + 1), np.float32)  # the last column meets the bias
         np.tanh(total, out=hidden[:, :-1])
-        return hidden, hidden @ self.output
+        return hidden
+
+    def _targets(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each softmax: its number, the words that it helps to predict, and their outputs in it."""
+        group = (words >= self.direct).astype(np.int64) + (words >= self.settings.own_ids)
+        yield 0, np.arange(len(words)), np.where(group > 0, self.direct + group - 1, words)
+        for number, begin in ((1, self.direct), (2, self.settings.own_ids)):
+            some = np.flatnonzero(group == number)
+            if len(some):
+                yield number, some, words[some] - begin
 
     def log_probabilities(self, around: np.ndarray, words: np.ndarray) -> np.ndarray:
-        out, rows = np.empty(len(words)), around + self.first
-        for i in range(0, len(words), 256):  # few enough to stay in the processor's cache
-            _, scores = self._forward(rows[i:i + 256])
-            chosen = scores[np.arange(len(scores)), words[i:i + 256]]
-            out[i:i + 256] = chosen - np.log(np.exp(scores, out=scores) @ self.ones)
+        out, rows = np.zeros(len(words)), around + self.first
+        for i in range(0, len(words), 1024):  # few enough to stay in the processor's cache
+            hidden = self._hidden(rows[i:i + 1024])
+            for number, some, target in self._targets(words[i:i + 1024]):
+                scores = hidden[some] @ self.outputs[number].T
+                chosen = scores[np.arange(len(some)), target]
+                out[i + some] += chosen - np.log(np.exp(scores, out=scores) @ self.ones[:scores.shape[1]])
         return out
 
     def train(self, around: np.ndarray, words: np.ndarray, squares: np.ndarray) -> None:
         """One Adagrad step for each batch; ``squares`` keeps the sums of squared gradients."""
         context_squares, output_squares = self._parts(squares)
-        all_rows, place_of = around + self.first, np.empty(len(self.context), np.int64)
+        all_rows = (around + self.first).astype(np.int16 if len(self.context) < 2 ** 15 else np.int64)  # short numbers sort faster
         for i in range(0, len(words), self.settings.batch):
-            rows, target = all_rows[i:i + self.settings.batch], words[i:i + self.settings.batch]
-            each = np.arange(len(target))
-            hidden, error = self._forward(rows)
-            total = np.exp(error, out=error) @ self.ones
-            error[each, target] -= total
-            scale = 1 / (total * len(target))  # applied to the smaller factor of each product
-            back = (error @ self.output[:-1].T) * (1 - hidden[:, :-1] ** 2) * scale[:, None]
+            rows = all_rows[i:i + self.settings.batch]
+            hidden, back = self._hidden(rows), np.zeros((len(rows), self.settings.hidden), np.float32)
+            for number, some, target in self._targets(words[i:i + self.settings.batch]):
+                output, seen = self.outputs[number], hidden[some]
+                error = seen @ output.T
+                total = np.exp(error, out=error) @ self.ones[:len(output)]
+                error[np.arange(len(some)), target] -= total
+                scale = (1 / (total * len(rows)))[:, None]  # applied to the smaller factor of each product
+                back[some] += (error @ output[:, :-1]) * scale
+                self._descend(output, output_squares[number], error.T @ (seen * scale))
+            back *= 1 - hidden[:, :-1] ** 2
             # Only the rows of words in this batch have a gradient.
-            used = np.flatnonzero(np.bincount(rows.ravel(), minlength=len(self.context)))
-            place_of[used] = np.arange(len(used))
-            chosen = np.zeros((len(used), len(target)), np.float32)
-            chosen[place_of[rows], each[:, None]] = 1
-            step = chosen @ back
-            sums = context_squares[used] + step * step
-            context_squares[used] = sums
-            self.context[used] -= self.settings.rate * step / np.sqrt(sums + 1e-8)
-            hidden *= scale[:, None]
-            step = hidden.T @ error
-            output_squares += step * step
-            self.output -= self.settings.rate * step / np.sqrt(output_squares + 1e-8)
+            order = np.argsort(rows, axis=None, kind="stable")
+            sorted_rows = rows.ravel()[order]
+            begin = np.flatnonzero(np.diff(sorted_rows, prepend=-1))
+            used = sorted_rows[begin]
+            weights, sums = self.context.take(used, 0), context_squares.take(used, 0)
+            self._descend(weights, sums, np.add.reduceat(back.take(order // rows.shape[1], 0), begin))
+            self.context[used], context_squares[used] = weights, sums
+
+    def _descend(self, weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray) -> None:
+        squares += gradient * gradient
+        gradient *= self.settings.rate
+        gradient /= np.sqrt(squares + 1e-8)
+        weights -= gradient
 
 
 class HeldWords:
