@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from slowship.operators.explore import box_stats, value_counts
-from slowship.operators.quantiles import exact_quantiles
+from slowship.operators.quantiles import column_quantiles, exact_quantiles
+from slowship.operators.profile import numeric_profile
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
 
@@ -67,3 +68,27 @@ def test_box_quartiles_over_several_ranges(spark):
         assert [rows[g].q1, rows[g].median, rows[g].q3] == pytest.approx(list(np.quantile(xs, [0.25, 0.5, 0.75])), rel=1e-12)
     # That aggregate would hold all distinct values of a class in one task.
     assert "percentile(" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_quantiles_of_all_columns(spark):
+    rng = np.random.default_rng(7)
+    columns = {"even": rng.normal(size=4000), "tied": rng.integers(0, 3, 4000).astype(float), "one": np.full(4000, 7.0), "none": np.full(4000, np.nan)}
+    columns["gaps"] = np.where(rng.random(4000) < 0.9, np.nan, rng.exponential(size=4000))
+    rows = [tuple(None if np.isnan(x) and i % 2 else float(x) for x in row) for i, row in enumerate(zip(*columns.values()))]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in columns)).repartition(5)
+    for accuracy in (100, 100_000):
+        found = column_quantiles(df, list(columns), PROBS, accuracy=accuracy)
+        assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+        got = {r.column_name: r for r in found.collect()}
+        assert set(got) == set(columns) - {"none"}
+        for c, r in got.items():
+            values = columns[c][~np.isnan(columns[c])]
+            assert r.n == len(values) and list(r[2:]) == pytest.approx(list(np.quantile(values, PROBS)), rel=1e-12)
+    assert column_quantiles(df.limit(0), ["even"], [0.5], names=["median"]).collect() == []
+
+
+def test_profile_of_a_whole_table(spark):
+    df = spark.createDataFrame([(1.0, None), (2.0, None), (4.0, None), (None, None)], "x double, y double")
+    rows = {r.column_name: r for r in numeric_profile(df, ["x", "y"]).collect()}
+    assert list(rows["x"][1:]) == pytest.approx([3, 7 / 3, 1.527525, 1.0, 1.5, 2.0, 3.0, 4.0], rel=1e-5)
+    assert list(rows["y"][1:]) == [0] + [None] * 7
