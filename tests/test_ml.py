@@ -10,6 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from slowship.ml.features import fit_feature_layout, nonzero_slots
+from slowship.ml.joint_logistic import Columns, TrainingSet, fit_together, model_of, pack, predictions
 from slowship.ml.logistic import Problem, fit_logistic
 from slowship.ml.models import Candidate, class_weights, fit_candidate, with_label_and_weight
 from slowship.ml.trees import cut_tree
@@ -235,3 +236,44 @@ def test_importance_table_ranks(spark):
     order = sorted(range(12), key=lambda i: (-abs(coef[i]), i))
     assert [by_name[cols[i]]["rank"] for i in order] == list(range(1, 13))
     assert sum(r["is_top10"] for r in table) == 10
+
+
+def test_each_training_set_fits_as_if_alone(spark):
+    """Made-up rows that join and leave, some with nulls, against one fit for each moment."""
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(900):
+        x, s = float(rng.normal() * 20), "abc"[rng.integers(3 if i >= 600 else 2)]
+        rows.append((i // 300 + 1, 3 if i % 7 == 0 and i < 600 else None, None if i % 11 == 0 else x, None if i % 13 == 0 else s,
+                     int(x / 20 + (s == "a") + rng.normal() > 0.5)))
+    df = spark.createDataFrame(rows, "batch_no long, replaced_in long, x double, s string, is_long_delivery int").repartition(3)
+    columns, sets, alone = Columns(("x",), {"s": ["a", "b", "c"]}), [], []
+    for moment in (1, 2, 3):
+        train = df.where((F.col("batch_no") <= moment) & (F.col("replaced_in").isNull() | (F.col("replaced_in") > moment)))
+        layout, weights = fit_feature_layout(train, numeric=["x"], categorical=["s"]), class_weights(train)
+        by_label = {r["is_long_delivery"]: r["weight"] for r in weights.collect()}
+        sets.append(TrainingSet(moment, (by_label[0], by_label[1]), layout.numeric_fills, layout.text_fills))
+        alone.append((layout, fit_logistic(layout.transform(with_label_and_weight(train, weights)), [Problem(0.5, "weight")])[0]))
+    points = fit_together(pack(df, columns, "batch_no", "replaced_in", "is_long_delivery"), columns, sets, [0.5] * 3)
+    for point, (layout, expected) in zip(points, alone):
+        model = model_of(point, columns, layout)
+        assert np.allclose([*model.coefficients, model.intercept], [*expected.coefficients, expected.intercept], rtol=1e-6, atol=1e-8)
+    scored = predictions(df, columns, "batch_no", "is_long_delivery", {2: (sets[1], points[1])})
+    layout, model = alone[1]
+    direct = model.transform(layout.transform(df.where("batch_no = 2")))
+    counts = lambda d, label: {(r[0], r[1]): r[2] for r in d.groupBy(F.col(label).cast("int"), "prediction").count().collect()}
+    assert counts(scored, "label") == counts(direct, "is_long_delivery")
+
+
+def test_batches_are_evaluated_in_shared_passes(spark, tmp_path, monkeypatch):
+    """The number of passes over the arrivals doesn't grow with the number of batches."""
+    from slowship.ml import joint_logistic
+    from slowship.plans import modeling
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "delivery_records.parquet")
+    passes, sums = [], joint_logistic._sums
+    monkeypatch.setattr(joint_logistic, "_sums", lambda blocks, columns, sets, points: passes.append(len(sets)) or sums(blocks, columns, sets, points))
+    spark.read.parquet(source).limit(16000).write.parquet(f"{tmp_path}/delivery_records.parquet")
+    out = {r["batch_id"]: r for r in modeling.evaluate_before_training_job(spark, str(tmp_path)).collect()}
+    assert sorted(out) == ["batch_0002", "batch_0003", "batch_0004"]
+    assert passes[0] == 3 and len(passes) < 20
+    assert all(0 < r["accuracy"] < 1 and r["training_rows"] > 0 for r in out.values())
