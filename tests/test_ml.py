@@ -277,3 +277,15 @@ def test_batches_are_evaluated_in_shared_passes(spark, tmp_path, monkeypatch):
     assert sorted(out) == ["batch_0002", "batch_0003", "batch_0004"]
     assert passes[0] == 3 and len(passes) < 20
     assert all(0 < r["accuracy"] < 1 and r["training_rows"] > 0 for r in out.values())
+
+
+def test_logistic_models_of_all_folds_share_their_passes(spark, monkeypatch):
+    from slowship.ml import joint_logistic
+    rng, passes, sums = np.random.default_rng(21), [], joint_logistic._sums
+    monkeypatch.setattr(joint_logistic, "_sums", lambda blocks, columns, sets, points: passes.append(len(sets)) or sums(blocks, columns, sets, points))
+    rows = [(f"o{i:04d}", i, float(x), "ab"[int(x > 1)], int(x + e > 0)) for i, (x, e) in enumerate(rng.normal(size=(300, 2)))]
+    indexed = spark.createDataFrame(rows, "order_id string, position long, x double, s string, is_long_delivery int")
+    cands = [Candidate(i, "logistic_regression", {"C": c, "class_weight": w}) for i, (c, w) in enumerate([(0.5, None), (2.0, "balanced")])]
+    found = cross_validate(indexed, cands, numeric=["x"], categorical=["s"]).collect()
+    assert passes[0] == 8 and len(passes) < 20  # two models for each of four folds
+    assert all(0.5 < r["accuracy"] <= 1 for r in found)
