@@ -289,3 +289,53 @@ def test_logistic_models_of_all_folds_share_their_passes(spark, monkeypatch):
     found = cross_validate(indexed, cands, numeric=["x"], categorical=["s"]).collect()
     assert passes[0] == 8 and len(passes) < 20  # two models for each of four folds
     assert all(0.5 < r["accuracy"] <= 1 for r in found)
+
+
+def _made_up_moments(spark):
+    rng = np.random.default_rng(31)
+    rows = [(i // 400, None if i % 9 == 0 else float(x), float(rng.integers(5)), "abc"[rng.integers(3)], int(x + rng.normal() > 0.4))
+            for i, x in enumerate(rng.normal(size=1200).round(2))]
+    return rows, spark.createDataFrame(rows, "position long, x double, z double, s string, is_long_delivery int").repartition(3)
+
+
+def test_layouts_of_many_training_sets_share_their_passes(spark):
+    from slowship.ml.validation import packed, training_sets
+    rows, df = _made_up_moments(spark)
+    blocks, columns = packed(df, len(rows), "position", ["x", "z"], ["s"])
+    for moment, (found, labels, _) in enumerate(training_sets(blocks, columns, [0, 1, 2])):
+        layout = fit_feature_layout(df.where(F.col("position") <= moment), numeric=["x", "z"], categorical=["s"])
+        assert found.numeric_fills == pytest.approx(layout.numeric_fills) and found.text_fills == layout.text_fills
+        assert labels.tolist() == [sum(r[0] <= moment and r[4] == label for r in rows) for label in (0, 1)]
+
+
+def test_trees_of_many_training_sets_grow_in_shared_passes(spark):
+    """Each tree equals the one grown alone, and its SQL predicts what its nodes do."""
+    from slowship.ml.joint_trees import Bins, binned, grow_together, tree_outcomes
+    from slowship.ml.scoring import prediction_sql
+    from slowship.ml.validation import packed, training_sets
+    rows, df = _made_up_moments(spark)
+    blocks, columns = packed(df, len(rows), "position", ["x", "z"], ["s"])
+    bins = Bins(columns, (tuple(np.arange(-2, 2, 0.25).tolist()), (0.0, 1.0, 2.0, 3.0)))
+    sets, places = [s for s, *_ in training_sets(blocks, columns, [0, 1, 2])], binned(blocks, bins)
+    together = grow_together(places, bins, sets, [5, 5, 20], 4)
+    alone = [grow_together(places, bins, [s], [leaf], 4)[0] for s, leaf in zip(sets, [5, 5, 20])]
+    assert [(t.feature, t.cut, t.counts) for t in together] == [(t.feature, t.cut, t.counts) for t in alone]
+    for moment, (tree, rows_of_set, leaf) in enumerate(zip(together, sets, [5, 5, 20])):
+        assert tree.feature[0] == 0 and sum(tree.counts[0]) == 400 * (moment + 1) and min(map(sum, tree.counts)) >= leaf
+        assert sum(tree.importances(["x", "z"])) == pytest.approx(1)
+        layout = fit_feature_layout(df.where(F.col("position") <= moment), numeric=["x", "z"], categorical=["s"])
+        counts = df.groupBy("is_long_delivery", F.expr(prediction_sql(layout, tree)).alias("p")).count().collect()
+        found = tree_outcomes(places, [(tree, rows_of_set, 0, 2, [4])])[0, 4]
+        assert {(r[0], r[1]): r[2] for r in counts} == {(i, j): int(found[i, j]) for i in (0, 1) for j in (0, 1) if found[i, j]}
+
+
+def test_trees_of_all_folds_grow_in_one_go(spark, monkeypatch):
+    from slowship.ml import validation
+    grown, grow = [], validation.grow_together
+    monkeypatch.setattr(validation, "grow_together", lambda rows, bins, sets, *a: grown.append(len(sets)) or grow(rows, bins, sets, *a))
+    rows = [(f"o{i:04d}", i, float(x), "ab"[int(x > 1)], int(x + e > 0)) for i, (x, e) in enumerate(np.random.default_rng(2).normal(size=(300, 2)))]
+    indexed = spark.createDataFrame(rows, "order_id string, position long, x double, s string, is_long_delivery int")
+    cands = [Candidate(i, "decision_tree", {"max_depth": d, "min_samples_leaf": 5, "class_weight": w}) for i, (d, w) in enumerate([(2, None), (4, None), (4, "balanced")])]
+    found = cross_validate(indexed, cands, numeric=["x"], categorical=["s"]).collect()
+    assert grown == [8]  # plain and balanced trees of four folds; depths share a tree
+    assert all(0.5 < r["accuracy"] <= 1 for r in found)
