@@ -339,3 +339,30 @@ def test_trees_of_all_folds_grow_in_one_go(spark, monkeypatch):
     found = cross_validate(indexed, cands, numeric=["x"], categorical=["s"]).collect()
     assert grown == [8]  # plain and balanced trees of four folds; depths share a tree
     assert all(0.5 < r["accuracy"] <= 1 for r in found)
+
+
+def test_tables_after_several_batches_are_searched_together(spark, monkeypatch):
+    """Made-up arrivals, some replaced later: each table gives what it gives alone, and all share their passes."""
+    from slowship.ml import joint_logistic, validation
+    from slowship.ml.joint_stats import places_at
+    rng, passes, sums = np.random.default_rng(8), [], joint_logistic._sums
+    rows = [(i, i // 300 + 1, 3 if i % 7 == 0 and i < 600 else None, None if i % 11 == 0 else float(x), "abc"[rng.integers(i // 300 + 1)], int(x + e > 0.3))
+            for i, (x, e) in enumerate(rng.normal(size=(900, 2)).round(2))]
+    df = spark.createDataFrame(rows, "position long, batch_no long, replaced_in long, x double, s string, is_long_delivery int").repartition(3)
+    cands = [Candidate(0, "logistic_regression", {"C": 0.5}), Candidate(1, "logistic_regression", {"C": 2.0, "class_weight": "balanced"}),
+             Candidate(2, "decision_tree", {"max_depth": 4, "min_samples_leaf": 5}), Candidate(3, "logistic_regression", {"C": 1.0})]
+    alone, starts = {}, {}
+    blocks, columns = validation.packed(df, len(rows), "batch_no", ["x"], ["s"], "replaced_in", "position")
+    for moment in (1, 2, 3):
+        table = sorted(r for r in rows if r[1] <= moment and (r[2] is None or r[2] > moment))
+        ranks = validation.fold_starts(len(table), 4)
+        starts[moment] = places_at(blocks, [(moment, rank) for rank in ranks], len(rows))
+        assert starts[moment] == [table[rank][0] for rank in ranks]
+        own = spark.createDataFrame([(i, *r[3:]) for i, r in enumerate(table)], "position long, x double, s string, is_long_delivery int")
+        alone[moment] = cross_validate(own, cands, numeric=["x"], categorical=["s"]).collect()
+    monkeypatch.setattr(joint_logistic, "_sums", lambda blocks, columns, sets, points: passes.append(len(sets)) or sums(blocks, columns, sets, points))
+    together = validation.search(blocks, columns, starts, cands)
+    assert passes[0] == 24 and len(passes) < 20  # two models for each of four folds of three tables; the third starts at an optimum
+    for moment, found in together.items():
+        assert [r[:3] + r[7:8] for r in found] == [(r.candidate, r.model_type, r.params, r.is_best) for r in alone[moment]]
+        assert [x for r in found for x in r[3:7]] == pytest.approx([x for r in alone[moment] for x in (r.accuracy, r.precision, r.recall, r.f1)])
