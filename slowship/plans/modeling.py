@@ -39,7 +39,7 @@ from slowship.ml.validation import METRICS, Fitted, cross_validate, fold_uses, i
 from slowship.operators.accumulate import arrival_spans, as_of, batch_number, upsert_latest
 from slowship.operators.ordering import time_sort
 from slowship.operators.registry import champions
-from slowship.plans.feed import stage_feed
+from slowship.plans.feed import clean_staged, stage_feed
 from slowship.session import run_dir, state_dir
 from slowship.sources.history import history_append, history_scan
 from slowship.sources.csv_io import csv_scan, csv_sink
@@ -58,10 +58,11 @@ def labelled(df: DataFrame) -> DataFrame:
 def training_rows(spark: SparkSession, root: str, through_batch: int | None = None) -> DataFrame:
     """Accumulated table (after ``through_batch``, default the last batch)
     with labels 0 or 1, written once and read back."""
-    rows = stage_feed(spark, root).rows
+    folder = run_dir(spark, "training_rows")
+    rows = clean_staged(spark, root, folder).rows
     if through_batch is not None:
         rows = rows.where(batch_number() <= through_batch)
-    path = os.path.join(run_dir(spark, "training_rows"), "rows")
+    path = os.path.join(folder, "rows")
     labelled(upsert_latest(rows, KEY, settings.FEED_COLUMNS)).write.parquet(path)
     return spark.read.parquet(path)
 

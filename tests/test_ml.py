@@ -366,3 +366,12 @@ def test_tables_after_several_batches_are_searched_together(spark, monkeypatch):
     for moment, found in together.items():
         assert [r[:3] + r[7:8] for r in found] == [(r.candidate, r.model_type, r.params, r.is_best) for r in alone[moment]]
         assert [x for r in found for x in r[3:7]] == pytest.approx([x for r in alone[moment] for x in (r.accuracy, r.precision, r.recall, r.f1)])
+
+
+def test_training_rows_come_from_one_cleaning(spark, sf0001, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+    from slowship.plans import modeling
+    written, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **k: written.append(os.path.basename(path)) or write(self, path, *a, **k))
+    assert modeling.training_rows(spark, sf0001).count() > 0
+    assert written == ["raw", "rows"]
