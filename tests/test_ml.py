@@ -375,3 +375,12 @@ def test_training_rows_come_from_one_cleaning(spark, sf0001, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **k: written.append(os.path.basename(path)) or write(self, path, *a, **k))
     assert modeling.training_rows(spark, sf0001).count() > 0
     assert written == ["raw", "rows"]
+
+
+def test_a_table_without_rows_counts_nothing(spark):
+    from slowship.ml.joint_logistic import NO_END
+    from slowship.ml.joint_stats import counts
+    from slowship.ml.validation import packed
+    blocks, columns = packed(spark.createDataFrame([], "position long, x double, s string, is_long_delivery int"), 0, "position", ["x"], ["s"])
+    (labels, categories), = counts(blocks, columns, [(1, NO_END)])
+    assert labels.tolist() == [0, 0] and [c.tolist() for c in categories] == [[0]]
