@@ -329,6 +329,34 @@ def test_trees_of_many_training_sets_grow_in_shared_passes(spark):
         assert {(r[0], r[1]): r[2] for r in counts} == {(i, j): int(found[i, j]) for i in (0, 1) for j in (0, 1) if found[i, j]}
 
 
+def test_trees_of_the_same_rows_share_their_counts(spark):
+    from slowship.ml.joint_trees import Bins, binned, grow_together
+    from slowship.ml.validation import packed, training_sets
+
+    class Watched:
+        def __init__(self, rows):
+            self.rows, self.nodes = rows, 0
+
+        def getNumPartitions(self):
+            return self.rows.getNumPartitions()
+
+        def mapPartitions(self, count):
+            found = self.rows.mapPartitions(count)
+            self.nodes += found.map(lambda item: len(item[1])).sum()
+            return found
+
+    rows, df = _made_up_moments(spark)
+    blocks, columns = packed(df, len(rows), "position", ["x", "z"], ["s"])
+    bins, (of, *_) = Bins(columns, (tuple(np.arange(-2, 2, 0.25).tolist()), (0.0, 1.0, 2.0, 3.0))), training_sets(blocks, columns, [2])[0]
+    places = binned(blocks, bins)
+    one, many = Watched(places), Watched(places)
+    alone = grow_together(one, bins, [of], [5], 4)
+    found = grow_together(many, bins, [of, of, of], [5, 5, 40], 4)
+    assert [(t.feature, t.cut, t.counts) for t in found[:2]] == [(t.feature, t.cut, t.counts) for t in alone * 2]
+    assert min(map(sum, found[2].counts)) >= 40 and found[2].feature == grow_together(places, bins, [of], [40], 4)[0].feature
+    assert one.nodes <= many.nodes < 2 * one.nodes
+
+
 def test_trees_of_all_folds_grow_in_one_go(spark, monkeypatch):
     from slowship.ml import validation
     grown, grow = [], validation.grow_together
