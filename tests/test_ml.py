@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from slowship import settings
 from slowship.ml.features import fit_feature_layout, nonzero_slots
 from slowship.ml.joint_logistic import Columns, TrainingSet, fit_together, model_of, pack, predictions
 from slowship.ml.logistic import Problem, fit_logistic
@@ -357,6 +358,24 @@ def test_trees_of_the_same_rows_share_their_counts(spark):
     assert one.nodes <= many.nodes < 2 * one.nodes
 
 
+def test_search_and_refit_pack_the_rows_once(spark, monkeypatch):
+    from slowship.ml import validation
+    rng, packs, pack = np.random.default_rng(12), [], validation.packed
+    numbers, texts = settings.MODEL_NUMERIC_FEATURES, settings.MODEL_CATEGORICAL_FEATURES
+    rows = [(f"o{i:04d}", i, *[float(v) for v in x], *["abc"[k] for k in rng.integers(3, size=len(texts))], int(x[0] + rng.normal() / 2 > 0))
+            for i, x in enumerate(rng.normal(size=(400, len(numbers))).round(2))]
+    indexed = spark.createDataFrame(rows, ["order_id", "position", *numbers, *texts, "is_long_delivery"])
+    cands = [Candidate(0, "decision_tree", {"max_depth": 3, "min_samples_leaf": 5}), Candidate(1, "logistic_regression", {"C": 1.0})]
+    monkeypatch.setattr(validation, "packed", lambda *a, **k: packs.append(1) or pack(*a, **k))
+    best, winner, (layout, model, metrics, shares) = validation.search_and_refit(indexed, cands)
+    assert len(packs) == 1
+    cv = cross_validate(indexed, cands).where("is_best").first()
+    assert winner.index == best[0] == cv["candidate"] and best[6] == pytest.approx(cv["f1"])
+    own = validation.refit(indexed.drop("order_id", "position"), winner)
+    assert layout.feature_names == own[0].feature_names and metrics == pytest.approx(own[2]) and shares == own[3]
+    assert sum(shares) == 400
+
+
 def test_trees_of_all_folds_grow_in_one_go(spark, monkeypatch):
     from slowship.ml import validation
     grown, grow = [], validation.grow_together
